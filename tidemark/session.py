@@ -8,7 +8,12 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_local_session(app: str = "tidemark", cores: int | str = "*", checkpoint_dir: str | None = None) -> SparkSession:
+def build_local_session(
+    app: str = "tidemark",
+    cores: int | str = "*",
+    checkpoint_dir: str | None = None,
+    extra: dict[str, str] | None = None,
+) -> SparkSession:
     """A local session for development and tests.
 
     On a cluster, build the session with the cluster's own settings instead;
@@ -24,6 +29,8 @@ def build_local_session(app: str = "tidemark", cores: int | str = "*", checkpoin
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
     )
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark, checkpoint_dir)
