@@ -63,13 +63,14 @@ def read_files(files: DataFrame) -> DataFrame:
 def header_check(read: DataFrame) -> DataFrame:
     """Per series: file and distinct-header counts, Date and Change % presence, and a status.
 
+    Distinct headers are counted among the known (non-null) ones.
     ``status`` is ``mixed_headers`` when the files' headers differ, else
     ``no_date`` when a header lacks ``Date``, else ``ok``. ``has_volume`` tells
     whether every header holds ``Vol.``.
     """
     return read.groupBy("series").agg(
         F.count(F.lit(1)).alias("n_files"),
-        F.count_distinct(F.coalesce(F.col("header"), F.array().cast("array<string>"))).alias("n_headers"),
+        F.count_distinct(F.col("header")).alias("n_headers"),
         F.coalesce(F.min(F.array_contains(F.col("header"), DATE_HEADER)), F.lit(False)).alias("has_date"),
         F.coalesce(F.min(F.array_contains(F.col("header"), CHANGE_HEADER)), F.lit(False)).alias("has_change"),
         F.coalesce(F.min(F.array_contains(F.col("header"), VOLUME_HEADER)), F.lit(False)).alias("has_volume"),

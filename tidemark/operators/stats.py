@@ -90,7 +90,8 @@ def pairwise_matrix(
 # Matrices across series
 # ---------------------------------------------------------------------------
 
-_PAIR_SCHEMA = "tile_a int, tile_b int, ia int, ib int, n bigint, sa double, sb double, saa double, sbb double, sab double"
+_SUMS = ("sa", "sb", "saa", "sbb", "sab", "amin", "amax", "bmin", "bmax")
+_PAIR_SCHEMA = "tile_a int, tile_b int, ia int, ib int, n bigint, " + ", ".join(f"{c} double" for c in _SUMS)
 
 
 def _dense(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
@@ -103,7 +104,7 @@ def _grouped_pair_sums(table: pa.Table) -> pa.Table:
     """Pairwise sums of every series pair of two tiles over a chunk of days."""
     schema = pa.schema(
         [("tile_a", pa.int32()), ("tile_b", pa.int32()), ("ia", pa.int32()), ("ib", pa.int32()), ("n", pa.int64())]
-        + [(c, pa.float64()) for c in ("sa", "sb", "saa", "sbb", "sab")]
+        + [(c, pa.float64()) for c in _SUMS]
     )
     if table.num_rows == 0:
         return schema.empty_table()
@@ -118,7 +119,10 @@ def _grouped_pair_sums(table: pa.Table) -> pa.Table:
     zb = np.where(mb > 0, xb, 0.0)
     n = ma.T @ mb
     ia, ib = np.meshgrid(np.arange(width), np.arange(width), indexing="ij")
-    keep = n.ravel() > 0
+    keep = np.ones(width * width, dtype=bool)
+    both = (ma[:, :, None] * mb[:, None, :]) > 0
+    wide_a = np.broadcast_to(za[:, :, None], both.shape)
+    wide_b = np.broadcast_to(zb[:, None, :], both.shape)
     cols = {
         "tile_a": np.full(keep.sum(), ta, dtype=np.int32),
         "tile_b": np.full(keep.sum(), tb, dtype=np.int32),
@@ -130,6 +134,10 @@ def _grouped_pair_sums(table: pa.Table) -> pa.Table:
         "saa": ((za * za).T @ mb).ravel()[keep],
         "sbb": (ma.T @ (zb * zb)).ravel()[keep],
         "sab": (za.T @ zb).ravel()[keep],
+        "amin": np.where(both, wide_a, np.inf).min(axis=0).ravel()[keep],
+        "amax": np.where(both, wide_a, -np.inf).max(axis=0).ravel()[keep],
+        "bmin": np.where(both, wide_b, np.inf).min(axis=0).ravel()[keep],
+        "bmax": np.where(both, wide_b, -np.inf).max(axis=0).ravel()[keep],
     }
     return pa.Table.from_pydict(cols, schema=schema)
 
@@ -151,7 +159,8 @@ def cross_series_matrix(
     are present (non-null). Values must already be NaN-free; pass NaN as null.
 
     Each series is first centred on its own mean, so the one-pass sums do
-    not lose precision to large price levels.
+    not lose precision to large price levels; exact minima and maxima over
+    the shared days make a constant side give exactly zero spread.
     """
     values = panel.select(col(key).alias("s"), col(time).alias("d"), col(value).cast("double").alias("x"))
     centre = values.groupBy("s").agg(F.avg("x").alias("c"))
@@ -178,7 +187,9 @@ def cross_series_matrix(
         _grouped_pair_sums, _PAIR_SCHEMA
     )
     sums = partial.groupBy("tile_a", "tile_b", "ia", "ib").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        *[F.min(c).alias(c) for c in ("amin", "bmin")],
+        *[F.max(c).alias(c) for c in ("amax", "bmax")],
     )
     ia = indexed.select(F.col("s").alias("series_a"), F.col("tile").alias("tile_a"), F.col("slot").alias("ia"))
     ib = indexed.select(F.col("s").alias("series_b"), F.col("tile").alias("tile_b"), F.col("slot").alias("ib"))
@@ -190,9 +201,11 @@ def cross_series_matrix(
         "series_a",
         "series_b",
         F.col("n"),
-        (F.col("saa") - F.col("sa") * F.col("sa") / n).alias("sxx"),
-        (F.col("sbb") - F.col("sb") * F.col("sb") / n).alias("syy"),
-        (F.col("sab") - F.col("sa") * F.col("sb") / n).alias("sxy"),
+        F.when(n > 0, F.when(F.col("amin") == F.col("amax"), F.lit(0.0)).otherwise(
+            F.col("saa") - F.col("sa") * F.col("sa") / n)).alias("sxx"),
+        F.when(n > 0, F.when(F.col("bmin") == F.col("bmax"), F.lit(0.0)).otherwise(
+            F.col("sbb") - F.col("sb") * F.col("sb") / n)).alias("syy"),
+        F.when(n > 0, F.col("sab") - F.col("sa") * F.col("sb") / n).alias("sxy"),
     )
     return out
 
