@@ -28,9 +28,39 @@ FILL_METHODS = (
 )
 
 
-def series_window(keys: Sequence[str], time: str, descending: bool = False) -> WindowSpec:
-    order = col(time).desc() if descending else col(time).asc()
-    return Window.partitionBy(*[col(k) for k in keys]).orderBy(order)
+# Optional block column: rows of a series cut into consecutive blocks of
+# BLOCK_ROWS rows. When a DataFrame carries it, every series window orders by
+# (block, time), which is the same row order as by time alone, so block-level
+# windows and plain series windows share one sort.
+BLOCK_COLUMN = "__tm_blk"
+BLOCK_ROWS = 1024
+
+
+def series_window(
+    keys: Sequence[str], time: str, descending: bool = False, df: DataFrame | None = None
+) -> WindowSpec:
+    """``partitionBy(keys).orderBy(time)``, through the block column when ``df`` carries one."""
+    part = Window.partitionBy(*[col(k) for k in keys])
+    if descending:
+        if df is not None and BLOCK_COLUMN in df.columns:
+            return part.orderBy(F.col(BLOCK_COLUMN).desc(), col(time).desc())
+        return part.orderBy(col(time).desc())
+    if df is not None and BLOCK_COLUMN in df.columns:
+        return part.orderBy(F.col(BLOCK_COLUMN).asc(), col(time).asc())
+    return part.orderBy(col(time).asc())
+
+
+def with_blocks(df: DataFrame, keys: Sequence[str], time: str, rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add the block column (``row index // rows`` within the series) unless present."""
+    if BLOCK_COLUMN in df.columns:
+        return df
+    pos = F.row_number().over(Window.partitionBy(*[col(k) for k in keys]).orderBy(col(time).asc())) - 1
+    return df.withColumn(BLOCK_COLUMN, F.floor(pos / rows))
+
+
+def with_calendar_blocks(panel: DataFrame, time: str, first_day, rows: int = BLOCK_ROWS) -> DataFrame:
+    """Block column of an aligned panel, from the day offset (no window needed)."""
+    return panel.withColumn(BLOCK_COLUMN, F.floor(F.datediff(col(time), first_day) / rows))
 
 
 def running(w: WindowSpec) -> WindowSpec:
@@ -142,7 +172,7 @@ def forward_fill(
     """A null takes the nearest earlier non-null value of its series, with no distance limit."""
     keys = as_list(keys)
     cols = value_columns(df, keys, time, columns)
-    w = running(series_window(keys, time))
+    w = running(series_window(keys, time, df=df))
     return df.withColumns({c: F.last(col(c), ignorenulls=True).over(w) for c in cols})
 
 
@@ -155,7 +185,7 @@ def backward_fill(
     """A null takes the nearest later non-null value of its series; trailing nulls stay."""
     keys = as_list(keys)
     cols = value_columns(df, keys, time, columns)
-    w = running(series_window(keys, time, descending=True))
+    w = running(series_window(keys, time, descending=True, df=df))
     return df.withColumns({c: F.last(col(c), ignorenulls=True).over(w) for c in cols})
 
 
@@ -172,10 +202,10 @@ def linear_fill(
     """
     keys = as_list(keys)
     cols = value_columns(df, keys, time, columns)
-    w = series_window(keys, time)
+    w = series_window(keys, time, df=df)
     staged = df.withColumn("__pos", F.row_number().over(w))
     past = running(w)
-    future = running(series_window(keys, time, descending=True))
+    future = running(series_window(keys, time, descending=True, df=df))
     prev_cols = {}
     next_cols = {}
     for i, c in enumerate(cols):
@@ -209,8 +239,8 @@ def b_spline_fill(
     """
     keys = as_list(keys)
     cols = value_columns(df, keys, time, columns)
-    w = series_window(keys, time)
-    wd = series_window(keys, time, descending=True)
+    w = series_window(keys, time, df=df)
+    wd = series_window(keys, time, descending=True, df=df)
     staged = df.withColumn("__pos", F.row_number().over(w))
     around = {}
     for i, c in enumerate(cols):
