@@ -127,17 +127,22 @@ def robust_scale(
     return _apply(df, params, keys, columns, fn)
 
 
-def _interp_levels(qs: Column, x: Column, n_levels: int) -> Column:
-    """Average of the upward and downward piecewise-linear maps of x through (q_j, j/(L-1))."""
-    top = n_levels - 1
-    hi = count_at_most(qs, x, n_levels) - 1  # largest j with q_j <= x
-    lo = count_at_most(qs, x, n_levels, strict=True)  # smallest j with q_j >= x
+def _interp_levels(qs: Column, x: Column, max_levels: int) -> Column:
+    """Average of the upward and downward piecewise-linear maps of x through (q_j, j/(L-1)).
+
+    ``L`` is the length of the ascending array ``qs`` (at most ``max_levels``).
+    At tied quantile points the upward map takes the highest level and the
+    downward map the lowest.
+    """
+    top = F.size(qs) - 1
+    hi = count_at_most(qs, x, max_levels) - 1  # largest j with q_j <= x
+    lo = count_at_most(qs, x, max_levels, strict=True)  # smallest j with q_j >= x
 
     def q(i: Column) -> Column:
         return F.element_at(qs, i + 1)
 
     def level(i: Column) -> Column:
-        return i.cast("double") / F.lit(float(top))
+        return i.cast("double") / top.cast("double")
 
     up = (
         F.when(hi < 0, F.lit(0.0))
@@ -162,25 +167,34 @@ def quantile_transform(
     """Map each finite value to its uniform quantile position in [0, 1], per series.
 
     Exact mode: quantile points at ``L = min(1000, k)`` evenly spaced levels,
-    linear interpolation between order statistics. A grid of 1000 levels is
-    used for any ``k >= 2``; for ``k < 1000`` it traces the same piecewise-
-    linear curve as ``k`` levels, so data values map identically. One value
-    maps to 0. Values outside the fitted range clip to 0 or 1.
+    linear interpolation between order statistics. For ``k >= 1000`` they come
+    from an exact ``percentile`` at 1000 levels; for ``k < 1000`` the points are
+    the sorted values themselves, gathered only for such small groups (after a
+    count pass), so no group larger than 999 values is ever collected. One
+    value maps to 0. Values outside the fitted range clip to 0 or 1.
 
     Approximate mode: 201 levels from ``percentile_approx`` sketches (rank
     error 1e-4), so the result is within about 0.005 of the exact mid-rank and
-    still non-decreasing in x.
+    still non-decreasing in x. Sketches merge across partitions.
     """
     keys = as_list(keys)
+    key_cols = [col(k) for k in keys]
     fit = fit_on if fit_on is not None else df
     n_levels = APPROX_QUANTILE_LEVELS if approximate else QUANTILE_LEVELS
     levels = F.array(*[F.lit(j / (n_levels - 1)) for j in range(n_levels)])
+    counts = fit.groupBy(*key_cols).agg(*[F.count(finite_or_null(col(c))).alias(_p(c, "k")) for c in columns])
     aggs = []
     for c in columns:
         fin = finite_or_null(col(c))
-        q = F.percentile_approx(fin, levels, APPROX_ACCURACY) if approximate else F.percentile(fin, levels)
-        aggs += [q.alias(_p(c, "q")), F.count(fin).alias(_p(c, "k"))]
-    params = fit.groupBy(*[col(k) for k in keys]).agg(*aggs)
+        if approximate:
+            aggs.append(F.percentile_approx(fin, levels, APPROX_ACCURACY).alias(_p(c, "q")))
+            continue
+        small = F.when(F.col(_p(c, "k")) < QUANTILE_LEVELS, fin)
+        grid = F.when(F.first(F.col(_p(c, "k"))) >= QUANTILE_LEVELS, F.percentile(fin, levels))
+        aggs.append(F.coalesce(grid, F.array_sort(F.collect_list(small))).alias(_p(c, "q")))
+    params = fit.join(counts, on=keys, how="inner").groupBy(*key_cols).agg(
+        *aggs, *[F.first(F.col(_p(c, "k"))).alias(_p(c, "k")) for c in columns]
+    )
 
     def fn(c: str) -> Column:
         k = F.col(_p(c, "k"))
