@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.columns import as_list, col
+from tidemark.columns import as_list, col, quote
 from tidemark.functions.numeric import finite_or_null, is_finite, null_double
 from tidemark.functions.search import count_at_most
 from tidemark.session import cut_lineage
@@ -127,16 +127,15 @@ def robust_scale(
     return _apply(df, params, keys, columns, fn)
 
 
-def _interp_levels(qs: Column, x: Column, max_levels: int) -> Column:
+def _interp_levels(qs: Column, x: Column, hi: Column, lo: Column) -> Column:
     """Average of the upward and downward piecewise-linear maps of x through (q_j, j/(L-1)).
 
-    ``L`` is the length of the ascending array ``qs`` (at most ``max_levels``).
-    At tied quantile points the upward map takes the highest level and the
-    downward map the lowest.
+    ``L`` is the length of the ascending array ``qs``; ``hi`` is the largest
+    index with ``q_j <= x`` and ``lo`` the smallest with ``q_j >= x``. At tied
+    quantile points the upward map takes the highest level and the downward
+    map the lowest.
     """
     top = F.size(qs) - 1
-    hi = count_at_most(qs, x, max_levels) - 1  # largest j with q_j <= x
-    lo = count_at_most(qs, x, max_levels, strict=True)  # smallest j with q_j >= x
 
     def q(i: Column) -> Column:
         return F.element_at(qs, i + 1)
@@ -181,7 +180,7 @@ def quantile_transform(
     key_cols = [col(k) for k in keys]
     fit = fit_on if fit_on is not None else df
     n_levels = APPROX_QUANTILE_LEVELS if approximate else QUANTILE_LEVELS
-    levels = F.array(*[F.lit(j / (n_levels - 1)) for j in range(n_levels)])
+    levels = F.expr("array(" + ", ".join(f"{j / (n_levels - 1)!r}D" for j in range(n_levels)) + ")")
     counts = fit.groupBy(*key_cols).agg(*[F.count(finite_or_null(col(c))).alias(_p(c, "k")) for c in columns])
     aggs = []
     for c in columns:
@@ -196,11 +195,21 @@ def quantile_transform(
         *aggs, *[F.first(F.col(_p(c, "k"))).alias(_p(c, "k")) for c in columns]
     )
 
+    # The two searches are materialised once per value before the interpolation uses them.
+    searches = {}
+    for c in columns:
+        qs, x = quote(_p(c, "q")), quote(c)
+        searches[_p(c, "hi")] = count_at_most(qs, x, n_levels) - 1
+        searches[_p(c, "lo")] = count_at_most(qs, x, n_levels, strict=True)
+    staged = df.join(params, on=keys, how="left").withColumns(searches)
+
     def fn(c: str) -> Column:
         k = F.col(_p(c, "k"))
-        return F.when(k == 1, F.lit(0.0)).when(k > 1, _interp_levels(F.col(_p(c, "q")), col(c), n_levels))
+        u = _interp_levels(F.col(_p(c, "q")), col(c), F.col(_p(c, "hi")), F.col(_p(c, "lo")))
+        return F.when(k == 1, F.lit(0.0)).when(k > 1, u)
 
-    return _apply(df, params, keys, columns, fn)
+    scaled = {c: F.when(is_finite(col(c)), fn(c)).otherwise(null_double()) for c in columns}
+    return staged.withColumns(scaled).select(*[col(c) for c in df.columns])
 
 
 # ---------------------------------------------------------------------------
