@@ -24,19 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.columns import as_list, col
+from tidemark.columns import as_list, col, quote
 from tidemark.functions.numeric import is_finite, nan_to_null, null_double
 
 
-def _pair_aggs(a: Column, b: Column, i: int, j: int) -> list[Column]:
-    return [
-        F.regr_count(b, a).alias(f"__n_{i}_{j}"),
-        F.regr_sxy(b, a).alias(f"__sxy_{i}_{j}"),
-        F.regr_sxx(b, a).alias(f"__sxx_{i}_{j}"),
-        F.regr_syy(b, a).alias(f"__syy_{i}_{j}"),
-    ]
-
-
 def correlation_from_sums(n: Column, sxy: Column, sxx: Column, syy: Column) -> Column:
     """Pearson coefficient; null with fewer than two rows or a constant side."""
     return F.when((n >= 2) & (sxx != 0) & (syy != 0), sxy / F.sqrt(sxx * syy)).otherwise(null_double())
@@ -47,6 +38,37 @@ def covariance_from_sums(n: Column, sxy: Column) -> Column:
     return F.when(n >= 2, sxy / (n - 1)).otherwise(null_double())
 
 
+def _masked_pair_sums(x: np.ndarray) -> dict[str, np.ndarray]:
+    """Pairwise-complete count and centred sums of squares and products of the columns of ``x``.
+
+    ``x`` holds NaN where a value is missing. Each column is first centred on
+    its own mean; constant sides are found from exact masked minima and maxima.
+    """
+    m = ~np.isnan(x)
+    centre = np.array([x[m[:, j], j].mean() if m[:, j].any() else 0.0 for j in range(x.shape[1])])
+    z = np.where(m, x - centre, 0.0)
+    mf = m.astype(float)
+    n = mf.T @ mf
+    sa = z.T @ mf  # sum of a over rows where b is present
+    saa = (z * z).T @ mf
+    sab = z.T @ z
+    with np.errstate(invalid="ignore", divide="ignore"):
+        sxx = saa - sa * sa / n
+        syy = sxx.T
+        sxy = sab - sa * sa.T / n
+    width = x.shape[1]
+    lo = np.empty((width, width))
+    hi = np.empty((width, width))
+    for j in range(width):
+        both = m & m[:, [j]]
+        lo[:, j] = np.where(both, x, np.inf).min(axis=0)
+        hi[:, j] = np.where(both, x, -np.inf).max(axis=0)
+    const_a = lo == hi  # column a constant over rows where both are present
+    sxx = np.where(const_a, 0.0, sxx)
+    syy = np.where(const_a.T, 0.0, syy)
+    return {"n": n.astype(np.int64), "sxx": sxx, "syy": syy, "sxy": sxy}
+
+
 def pairwise_matrix(
     df: DataFrame,
     columns: Sequence[str],
@@ -57,33 +79,51 @@ def pairwise_matrix(
     """Long matrix per group: ``keys, col_a, col_b, n[, covariance][, correlation]``.
 
     Every ordered pair of the columns is listed, both orders and the diagonal
-    included; each unordered pair is aggregated once.
+    included. Rows count for a pair when both values are non-null and not NaN.
+    Each group (a series: bounded by the calendar length on an aligned panel)
+    is handed to NumPy as Arrow columns, which computes all pairs with masked
+    matrix products instead of one aggregate per pair.
     """
     keys = as_list(keys)
     cols = list(columns)
-    clean = df.select(*[col(k) for k in keys], *[nan_to_null(col(c)).alias(f"__v{i}") for i, c in enumerate(cols)])
-    aggs = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            aggs += _pair_aggs(F.col(f"__v{i}"), F.col(f"__v{j}"), i, j)
-    sums = clean.groupBy(*[col(k) for k in keys]).agg(*aggs)
-    entries = []
-    for i in range(len(cols)):
-        for j in range(len(cols)):
-            a, b = (i, j) if i <= j else (j, i)
-            n = F.col(f"__n_{a}_{b}")
-            fields = [F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), n.alias("n")]
-            if covariance:
-                fields.append(covariance_from_sums(n, F.col(f"__sxy_{a}_{b}")).alias("covariance"))
-            if correlation:
-                fields.append(
-                    correlation_from_sums(
-                        n, F.col(f"__sxy_{a}_{b}"), F.col(f"__sxx_{a}_{b}"), F.col(f"__syy_{a}_{b}")
-                    ).alias("correlation")
-                )
-            entries.append(F.struct(*fields))
-    exploded = sums.select(*[col(k) for k in keys], F.explode(F.array(*entries)).alias("__e"))
-    return exploded.select(*[col(k) for k in keys], "__e.*")
+    names = [f"__v{i}" for i in range(len(cols))]
+    clean = df.select(*[col(k) for k in keys], *[nan_to_null(col(c)).cast("double").alias(v) for c, v in zip(cols, names)])
+    key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name in keys}
+    out_fields = [f"{quote(k)} {key_types[k]}" for k in keys] + ["col_a string", "col_b string", "n bigint"]
+    out_fields += ["sxx double", "syy double", "sxy double"]
+    schema = ", ".join(out_fields)
+
+    def per_group(table: pa.Table) -> pa.Table:
+        if table.num_rows == 0:
+            return pa.Table.from_pylist([], schema=_arrow_schema(table, keys))
+        x = np.column_stack(
+            [np.asarray(table.column(v).to_numpy(zero_copy_only=False), dtype=float) for v in names]
+        )
+        sums = _masked_pair_sums(x)
+        width = len(cols)
+        ia, ib = np.meshgrid(np.arange(width), np.arange(width), indexing="ij")
+        out = {k: pa.array([table.column(k)[0].as_py()] * width * width, type=table.schema.field(k).type) for k in keys}
+        out["col_a"] = pa.array([cols[i] for i in ia.ravel()])
+        out["col_b"] = pa.array([cols[j] for j in ib.ravel()])
+        for name, values in sums.items():
+            out[name] = pa.array(values.ravel())
+        return pa.Table.from_pydict(out)
+
+    sums = clean.groupBy(*[col(k) for k in keys]).applyInArrow(per_group, schema)
+    n = F.col("n")
+    fields = [*[col(k) for k in keys], F.col("col_a"), F.col("col_b"), n]
+    if covariance:
+        fields.append(covariance_from_sums(n, F.col("sxy")).alias("covariance"))
+    if correlation:
+        fields.append(correlation_from_sums(n, F.col("sxy"), F.col("sxx"), F.col("syy")).alias("correlation"))
+    return sums.select(*fields)
+
+
+def _arrow_schema(table: pa.Table, keys: Sequence[str]) -> pa.Schema:
+    fields = [table.schema.field(k) for k in keys]
+    fields += [pa.field("col_a", pa.string()), pa.field("col_b", pa.string()), pa.field("n", pa.int64())]
+    fields += [pa.field(c, pa.float64()) for c in ("sxx", "syy", "sxy")]
+    return pa.schema(fields)
 
 
 # ---------------------------------------------------------------------------
