@@ -58,7 +58,7 @@ TOLERANCE = {
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(oracles.ORACLE_SQL))
 def test_job_matches_sql(spark, name, scale):
     folder = data_dir(scale)
