@@ -10,6 +10,7 @@ from tidemark.session import cut_lineage
 
 GOLDEN = 0.6180339887498949
 CELLS = 4096
+PART_DOCUMENTS = 2_000
 
 
 def running_total(df: DataFrame, group: str, part: str, order: list[str], value: str, name: str) -> DataFrame:
@@ -128,7 +129,7 @@ def mix_sources(
 
     named = sizes.alias("d").join(sources.alias("s"), F.expr("d.source <=> s.source")).drop("source")
     place = F.xxhash64("doc_key", F.lit("order"))
-    part = F.pmod(F.shiftrightunsigned(place, 20), F.ceil(F.col("documents") / 20_000))
+    part = F.pmod(F.shiftrightunsigned(place, 20), F.ceil(F.col("documents") / PART_DOCUMENTS))
     laid = running_total(named.withColumn("place", place).withColumn("part", part), "source_no", "part", ["place", "doc_key"], "size", "start")
     pieces = laid.filter("size > 0").select(
         "doc_key", "source_no", "start", "size",

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.bpe import encode_texts, token_digests
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.language import identify_languages, is_held_out, train_language_model
+from tidemark.llm.licenses import license_summary, scan_licenses
+from tidemark.llm.main_text import extract_main_text
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.simhash import near_duplicates
+from tidemark.llm.top_k import top_inner_products
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +54,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train_language_model(documents.filter(~held_out))
     found = identify_languages(documents.select("doc_id", "text", held_out.alias("held_out")), model)
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document says about licences."""
+    return license_summary(scan_licenses(table(spark, folder, "documents").select("doc_id", "text")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors of largest inner product for every fiftieth vector."""
+    vectors = table(spark, folder, "embeddings")
+    return top_inner_products(vectors, vectors["vec_id"] % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    found = extract_main_text(table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
