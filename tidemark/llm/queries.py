@@ -13,6 +13,7 @@ from tidemark.llm.language import identify_languages, is_held_out, train_languag
 from tidemark.llm.licenses import license_summary, scan_licenses
 from tidemark.llm.main_text import extract_main_text
 from tidemark.llm.mixing import mix_sources
+from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.simhash import near_duplicates
 from tidemark.llm.top_k import top_inner_products
 
@@ -71,3 +72,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     found = extract_main_text(table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    found = remove_repeats(table(spark, folder, "documents"), length=200)
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["stop"] - r["start"])
+    return found.select(
+        "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
