@@ -15,7 +15,7 @@ from tidemark.llm.batches import text_column, window_hash
 from tidemark.llm.suffixes import common_prefixes, suffix_array
 from tidemark.session import cut_lineage
 
-GRAM = 32
+GRAM = 16
 PART_BYTES = 1 << 20
 SHARD_BYTES = 2 << 20
 
@@ -23,7 +23,7 @@ SHARD_BYTES = 2 << 20
 def pieces_of(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut the starts of all ``length``-byte strings of a text into runs that share a marker.
 
-    The marker of a string is its 32-byte gram of least hash, the first one of equals.
+    The marker of a string is its 16-byte gram of least hash, the first one of equals.
     It depends on the string alone, so equal strings have equal markers wherever
     they stand. Returns the first start, the number of starts and the marker's
     hash of each run.
@@ -96,8 +96,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
 
     Returns the key, ``n_bytes``, ``removed`` (maximal runs of removed bytes, as start
     and stop) and ``kept`` (the remaining bytes). Null counts as empty; texts shorter
-    than ``length`` stay whole. Strings are compared in the input, overlaps and
-    the same document included. Keys are expected to be unique.
+    than ``length`` and documents without a key stay whole. Strings are compared in
+    the input, overlaps and the same document included. Keys are expected to be
+    unique.
 
     All starts of a document are cut into short runs by markers that depend on the
     bytes alone, so equal strings meet at one marker. Runs whose marker occurs once
@@ -105,7 +106,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     them. What is left, mostly the borders of copied passages, is dealt by marker to
     shards of bounded size, each of which builds a suffix array.
     """
-    bodies = df.select(df[key].alias("doc_key"), text_column(df, text).cast("binary").alias("body"))
+    everything = df.select(df[key].alias("doc_key"), text_column(df, text).cast("binary").alias("body"))
+    # Both joins below read the same filtered rows, so Spark shuffles the texts once.
+    bodies = everything.filter("doc_key is not null")
     pieces = cut_lineage(text_pieces(bodies.filter(F.length("body") >= length), length))
     shared = pieces.groupBy("marker").agg(F.count("*").alias("times")).filter("times > 1").select("marker")
     pieces = cut_lineage(pieces.join(shared, "marker"))
@@ -139,7 +142,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     by_document = covered.groupBy("doc_key").agg(
         F.collect_list(F.struct((F.col("first") + F.col("r.start")).alias("start"), (F.col("first") + F.col("r.stop") + length - 1).alias("stop"))).alias("covered")
     )
-    return cut_documents(bodies.join(by_document, "doc_key", "left"), key)
+    unnamed = everything.filter("doc_key is null").withColumn("covered", F.lit(None))
+    return cut_documents(bodies.join(by_document, "doc_key", "left").union(unnamed), key)
 
 
 def merged(ranges: list[dict[str, int]]) -> list[dict[str, int]]:
