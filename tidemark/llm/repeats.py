@@ -104,7 +104,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     bytes alone, so equal strings meet at one marker. Runs whose marker occurs once
     are unique. Runs with copies repeat as a whole and are represented by one of
     them. What is left, mostly the borders of copied passages, is dealt by marker to
-    shards of bounded size, each of which builds a suffix array.
+    shards of about 2 MB, each of which builds a suffix array. Different runs with
+    one marker share a shard, which grows with the number of different texts
+    around a passage, not with its copies.
     """
     everything = df.select(df[key].alias("doc_key"), text_column(df, text).cast("binary").alias("body"))
     # Both joins below read the same filtered rows, so Spark shuffles the texts once.
