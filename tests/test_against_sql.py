@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, run_sql
+from comparing import assert_same_rows, data_dir, run_sql
 from tidemark.plans import jobs, oracles
 
 SERIES_DAY = ["series", "trade_date"]

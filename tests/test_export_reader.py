@@ -33,6 +33,8 @@ FILES = {
     + '"01/07/2024","60.00","67.00","59.00","66.00","10.00%"\n'
     + '"01/05/2024","41.00","61.00","40.00","60.00","50.00%"\n',
     "Header Only/x.csv": HEADER,
+    "Narrow/large.csv": '"Date","Price"\n' + "".join(f'"01/{d:02d}/2024","{d}.00"\n' for d in range(1, 29)) * 40,
+    "Narrow/wide.csv": HEADER + '"02/05/2024","7.00","1.00","8.00","1.00","1K","5,0\n""x"""\n',
     "top.csv": HEADER + '"01/09/2024","5.00","5.00","5.00","5.00","1K","0.00%"\n',
 }
 
@@ -61,6 +63,14 @@ def test_listing_and_lines(spark, export_root):
     assert {r["price"] for r in corn} == {"66.00", "60.00"} and all(r["volume"] is None for r in corn)
 
 
+def test_every_file_keeps_all_its_columns(spark, export_root):
+    lines, _ = scan_export_root(spark, export_root)
+    rows = [r for r in lines.collect() if r["folder"] == "Narrow"]
+    wide = [r for r in rows if r["file_name"] == "wide.csv"]
+    assert len(rows) == 28 * 40 + 1
+    assert [(r["line_no"], r["volume"], r["change_pct"]) for r in wide] == [(1, "1K", '5,0\n"x"')]
+
+
 def test_cleaned_rows(spark, export_root):
     lines, files = scan_export_root(spark, export_root)
     rows = {(r["series"], r["trade_date"]): r for r in clean_exports(lines, files).collect()}
@@ -72,7 +82,7 @@ def test_cleaned_rows(spark, export_root):
     assert gold[dt.date(2024, 1, 6)]["change_pct"] == -10.0
     corn = {d: r for (s, d), r in rows.items() if s == "US Corn+"}
     assert corn[dt.date(2024, 1, 7)]["price"] == 66.0 and corn[dt.date(2024, 1, 7)]["volume"] is None
-    assert not any(s in ("Empty", "Header Only", "Gold/old", "") for s, _ in rows)
+    assert not any(s in ("Empty", "Narrow", "Header Only", "Gold/old", "") for s, _ in rows)
 
 
 def test_parquet_round_trip(spark, export_root, tmp_path):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from conftest import same_value
+from comparing import same_value
 from tidemark.operators.stats import pairwise_matrix
 
 
@@ -60,3 +60,13 @@ def test_infinite_values_give_nan(spark):
     got = {(r["col_a"], r["col_b"]): r for r in pairwise_matrix(df, ["a", "b"], "series").collect()}
     assert got[("a", "b")]["n"] == 3
     assert math.isnan(got[("a", "b")]["correlation"]) and math.isnan(got[("a", "b")]["covariance"])
+
+
+def test_infinity_outside_shared_rows_has_no_effect(spark):
+    rows = [("s", 1.0, 2.0), ("s", None, float("inf")), ("s", 3.0, 5.0), ("s", 4.0, 5.5)]
+    df = spark.createDataFrame(rows, "series string, a double, b double")
+    got = {(r["col_a"], r["col_b"]): r for r in pairwise_matrix(df, ["a", "b"], "series").collect()}
+    n, cov, corr = brute([(a, b) for _, a, b in rows if a is not None], 0, 1)
+    assert got[("a", "b")]["n"] == n
+    assert same_value(got[("a", "b")]["covariance"], cov, 1e-12, 0) and same_value(got[("b", "a")]["correlation"], corr, 1e-12, 0)
+    assert math.isnan(got[("b", "b")]["covariance"])

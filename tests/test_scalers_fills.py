@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from conftest import same_value
+from comparing import same_value
 from tidemark.operators import ewma, missing, returns, rolling, scale, spline
 from tidemark.operators.align import master_calendar
 
@@ -80,8 +80,7 @@ def test_quantile_transform_approx_within_rank_error(spark):
                 continue
             mid = (sum(v < x for v in fin) + 0.5 * sum(v == x for v in fin)) / len(fin)
             assert 0.0 <= u <= 1.0
-            if len(fin) > 1:
-                assert abs(u - mid) <= 0.01 + 0.5 / len(fin), (name, x, u, mid)
+            assert abs(u - mid) <= 0.01, (name, x, u, mid)
             pairs.append((x, u))
         pairs.sort()
         assert all(a[1] <= b[1] + 1e-12 for a, b in zip(pairs, pairs[1:]))

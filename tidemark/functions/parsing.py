@@ -10,21 +10,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month/day/year with one- or two-digit month and day and a four-digit year.
-DATE_TEXT_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_TEXT_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 # Scale factors of the volume-style suffixes (thousand, million, billion, trillion).
 SUFFIX_SCALE = {"K": 1e3, "M": 1e6, "B": 1e9, "T": 1e12}
 
 # Leading number taken before a scale suffix: optional minus, digits, optional point, digits.
-SCALED_PREFIX_PATTERN = r"^(-?\d*\.?\d+)"
+SCALED_PATTERN = r"^(-?\d*\.?\d+)(?s:.*)[KMBT]\z"
 
 # A plain decimal number: optional sign, digits with optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Spellings of not-a-number and infinity accepted as numbers.
-NAN_PATTERN = r"^[+-]?(?i:nan)$"
-INF_PATTERN = r"^\+?(?i:inf|infinity)$"
-NEG_INF_PATTERN = r"^-(?i:inf|infinity)$"
+SPECIAL_PATTERN = r"^[+-]?((?i:nan|inf|infinity))\z"
 
 
 def parse_mdy_date(text: Column) -> Column:
@@ -45,20 +43,12 @@ def parse_formatted_number(text: Column) -> Column:
     Otherwise the whole rest must be a decimal number (``NaN`` and ``inf``
     included); anything else gives null.
     """
-    stripped = F.regexp_replace(text, "[,%]", "")
-    prefix = F.regexp_extract(stripped, SCALED_PREFIX_PATTERN, 1)
-    suffix = F.substring(stripped, -1, 1)
-    scale = F.lit(None).cast("double")
-    for letter, factor in SUFFIX_SCALE.items():
-        scale = F.when(suffix == letter, F.lit(factor)).otherwise(scale)
-    plain = (
-        F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
-        .when(stripped.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .when(stripped.rlike(INF_PATTERN), F.lit(float("inf")))
-        .when(stripped.rlike(NEG_INF_PATTERN), F.lit(float("-inf")))
-    )
-    return (
-        F.when(text.isNull(), F.lit(None).cast("double"))
-        .when(scale.isNotNull() & (prefix != ""), prefix.cast("double") * scale)
-        .otherwise(plain)
+    digits = F.regexp_replace(text, "[,%]", "")
+    special = F.create_map(*[F.lit(x) for x in ("nan", float("nan"), "inf", float("inf"), "infinity", float("inf"))])
+    sign = F.when(digits.startswith("-"), -1.0).otherwise(1.0)
+    scales = F.create_map(*[F.lit(x) for pair in SUFFIX_SCALE.items() for x in pair])
+    return F.coalesce(
+        F.nullif(F.regexp_extract(digits, SCALED_PATTERN, 1), F.lit("")).cast("double") * F.try_element_at(scales, F.right(digits, F.lit(1))),
+        F.when(digits.rlike(DECIMAL_PATTERN), digits.try_cast("double")),
+        sign * F.try_element_at(special, F.lower(F.regexp_extract(digits, SPECIAL_PATTERN, 1))),
     )

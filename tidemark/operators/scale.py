@@ -172,15 +172,17 @@ def quantile_transform(
     count pass), so no group larger than 999 values is ever collected. One
     value maps to 0. Values outside the fitted range clip to 0 or 1.
 
-    Approximate mode: 201 levels from ``percentile_approx`` sketches (rank
-    error 1e-4), so the result is within about 0.005 of the exact mid-rank and
-    still non-decreasing in x. Sketches merge across partitions.
+    Approximate mode: the share of values below x plus half of those equal to it,
+    read from 201 evenly spaced quantiles of ``percentile_approx`` sketches (rank
+    error 1e-4). It is within 0.01 of the exact share for any number of values and
+    non-decreasing in x. Sketches merge across partitions.
     """
     keys = as_list(keys)
     key_cols = [col(k) for k in keys]
     fit = fit_on if fit_on is not None else df
     n_levels = APPROX_QUANTILE_LEVELS if approximate else QUANTILE_LEVELS
-    levels = F.expr("array(" + ", ".join(f"{j / (n_levels - 1)!r}D" for j in range(n_levels)) + ")")
+    places = [(j + 0.5) / n_levels if approximate else j / (n_levels - 1) for j in range(n_levels)]
+    levels = F.expr("array(" + ", ".join(f"{place!r}D" for place in places) + ")")
     counts = fit.groupBy(*key_cols).agg(*[F.count(finite_or_null(col(c))).alias(_p(c, "k")) for c in columns])
     aggs = []
     for c in columns:
@@ -205,6 +207,8 @@ def quantile_transform(
 
     def fn(c: str) -> Column:
         k = F.col(_p(c, "k"))
+        if approximate:
+            return F.when(k > 0, (F.col(_p(c, "lo")) + F.col(_p(c, "hi")) + 1) / (2 * n_levels))
         u = _interp_levels(F.col(_p(c, "q")), col(c), F.col(_p(c, "hi")), F.col(_p(c, "lo")))
         return F.when(k == 1, F.lit(0.0)).when(k > 1, u)
 

@@ -43,11 +43,14 @@ def _masked_pair_sums(x: np.ndarray) -> dict[str, np.ndarray]:
 
     ``x`` holds NaN where a value is missing. Each column is first centred on
     its own mean; constant sides are found from exact masked minima and maxima.
+    An infinity makes the sums NaN for the pairs that share its row, and no other.
     """
-    m = ~np.isnan(x)
-    centre = np.array([x[m[:, j], j].mean() if m[:, j].any() else 0.0 for j in range(x.shape[1])])
-    z = np.where(m, x - centre, 0.0)
+    m, finite = ~np.isnan(x), np.isfinite(x)
+    z = np.where(finite, x, 0.0)
+    z = np.where(finite, z - z.sum(axis=0) / np.maximum(finite.sum(axis=0), 1), 0.0)
     mf = m.astype(float)
+    infinite = (m & ~finite).astype(float).T @ mf > 0
+    infinite |= infinite.T
     n = mf.T @ mf
     sa = z.T @ mf  # sum of a over rows where b is present
     saa = (z * z).T @ mf
@@ -56,6 +59,7 @@ def _masked_pair_sums(x: np.ndarray) -> dict[str, np.ndarray]:
         sxx = saa - sa * sa / n
         syy = sxx.T
         sxy = sab - sa * sa.T / n
+    sxx, syy, sxy = (np.where(infinite, np.nan, sums) for sums in (sxx, syy, sxy))
     width = x.shape[1]
     lo = np.empty((width, width))
     hi = np.empty((width, width))

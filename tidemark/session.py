@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +42,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the session's checkpoint folder, setting one only when none is configured.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting
-    always wins. Only a session without one (a local test session) gets the
-    fallback, or a fresh temporary folder.
+    always wins. Only a local session without one gets a fresh temporary folder;
+    on a cluster that would not be shared, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not (configured or fallback or re.match(r"local(\[|$)", sc.master)):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     target = configured or fallback or tempfile.mkdtemp(prefix="tidemark-ckpt-")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target

@@ -9,20 +9,21 @@ data line, producing the two tables the cleaning operators take
   high, low, volume, change_pct``, every cell as text.
 
 Files are listed with the ``binaryFile`` source without reading their bytes.
-CSV files are grouped by header (usually a handful of distinct headers), and
-each group is scanned once with an all-text schema in the header's own column
-order, so columns are matched by name even when files order them differently.
-Line numbers follow the scan order within each file split, after the lines of
-the file's earlier splits, so large files split across tasks keep their order.
+Each CSV file is read once, as a whole, and parsed by its own header, whatever
+columns other files have; so cells may hold commas, quotes and line breaks, and
+line numbers are those of the file. Nothing about the files comes to the driver.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import csv
+import io
+from collections.abc import Iterator
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.operators.exports import BOM
 
@@ -37,26 +38,20 @@ EXPORT_COLUMNS = {
     "Change %": "change_pct",
 }
 LINE_FIELDS = ("trade_date", "price", "open", "high", "low", "volume", "change_pct")
-LINES_SCHEMA = "file_id bigint, line_no int, folder string, file_name string, " + ", ".join(
-    f"{f} string" for f in LINE_FIELDS
-)
+PARSED = "path string, line_no int, header array<string>, " + ", ".join(f"{f} string" for f in LINE_FIELDS)
+LINES_AT_ONCE = 10_000
 
 
 def _qualified_root(spark: SparkSession, root: str) -> str:
-    """The fully qualified root, after checking it exists and is a directory."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
+    """The full name of the export root, which must be a folder that Spark can read."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     try:
-        fs = path.getFileSystem(conf)
-        exists = fs.exists(path)
-    except Exception as exc:  # the file system itself rejected the path
-        raise ValueError(f"Error processing path '{root}': {exc}") from exc
-    if not exists:
-        raise ValueError(f"Provided path '{root}' does not exist or is not accessible.")
-    if not fs.getFileStatus(path).isDirectory():
-        raise ValueError(f"Provided path '{root}' is not a directory.")
-    return fs.makeQualified(path).toString().rstrip("/")
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    except Exception as reason:
+        raise ValueError(f"no readable export folder at {root}") from reason
+    if status.isDirectory():
+        return status.getPath().toString().rstrip("/")
+    raise ValueError(f"the export root {root} is a file")
 
 
 def decoded_path(path: Column) -> Column:
@@ -93,51 +88,38 @@ def list_export_files(spark: SparkSession, root: str) -> DataFrame:
 def scan_export_root(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Return ``(lines, files)`` for an export root (see the module docstring)."""
     listing = list_export_files(spark, root)
-    csv_paths = [r["path"] for r in listing.where(F.lower("file_name").endswith(".csv")).select("path").collect()]
-    headers = read_headers(spark, csv_paths)
-    files = listing.join(headers, on="path", how="left").select(
-        "file_id", "folder", "file_name", "header", "size_bytes", "modified_at"
+    texts = (
+        spark.read.text(_qualified_root(spark, root), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+        .select(decoded_path(F.col("_metadata.file_path")).alias("path"), "value")
     )
-    lines = read_lines(spark, listing, headers)
+    parsed = texts.mapInArrow(parse_files, PARSED)
+    headers = parsed.where("line_no = 0").select("path", "header")
+    files = listing.join(headers, "path", "left").select("file_id", "folder", "file_name", "header", "size_bytes", "modified_at")
+    places = listing.select("path", "file_id", "folder", "file_name")
+    lines = parsed.where("line_no > 0").join(places, "path").select("file_id", "line_no", "folder", "file_name", *LINE_FIELDS)
     return lines, files
 
 
-def _tag(scan: DataFrame) -> list[Column]:
-    return [
-        decoded_path(F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("mid"),
-    ]
-
-
-def read_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``path, header``: the first line of each CSV file split into column names."""
-    if not paths:
-        return spark.createDataFrame([], "path string, header array<string>")
-    raw = spark.read.option("header", "false").csv(paths)
-    tagged = raw.select(*_tag(raw), F.array(*[F.col(c) for c in raw.columns]).alias("cells"))
-    first = tagged.where(F.col("block") == 0).groupBy("path").agg(F.min_by("cells", "mid").alias("cells"))
-    return first.select("path", F.filter("cells", lambda c: c.isNotNull()).alias("header"))
-
-
-def read_lines(spark: SparkSession, listing: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data lines of every CSV file, cells as text, numbered from 1 within each file."""
-    groups = [list(r["header"]) for r in headers.select("header").distinct().collect() if r["header"]]
-    parts = []
-    for header in groups:
-        match = F.col("header") == F.array(*[F.lit(h) for h in header])
-        paths = [r["path"] for r in headers.where(match).select("path").collect()]
-        names = [h[len(BOM):] if i == 0 and h.startswith(BOM) else h for i, h in enumerate(header)]
-        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
-        scan = spark.read.schema(schema).option("header", "true").csv(paths)
-        present = {EXPORT_COLUMNS[n]: F.col(f"c{i}") for i, n in enumerate(names) if n in EXPORT_COLUMNS}
-        cells = [present.get(f, F.lit(None).cast("string")).alias(f) for f in LINE_FIELDS]
-        parts.append(scan.select(*_tag(scan), *cells))
-    if not parts:
-        return spark.createDataFrame([], LINES_SCHEMA)
-    lines = reduce(DataFrame.unionByName, parts)
-    order = Window.partitionBy("path").orderBy("block", "mid")
-    numbered = lines.withColumn("line_no", F.row_number().over(order).cast("int"))
-    return numbered.join(listing.select("path", "file_id", "folder", "file_name"), "path").select(
-        "file_id", "line_no", "folder", "file_name", *LINE_FIELDS
-    )
+def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of whole CSV files: line 0 with the header, then each data line by that header."""
+    csv.field_size_limit(2**31 - 1)
+    for batch in batches:
+        for path, text in zip(batch.column("path").to_pylist(), batch.column("value").to_pylist(), strict=True):
+            body = (text or "").removeprefix(BOM)
+            records = (r for r in csv.reader(io.StringIO(body, newline="")) if r)
+            header = next(records, None)
+            if header is None:
+                continue
+            mark = BOM if body != text else ""
+            yield rows_of([{"path": path, "line_no": 0, "header": [mark + header[0], *header[1:]]}])
+            at = {field: header.index(name) for name, field in EXPORT_COLUMNS.items() if name in header}
+            numbered = enumerate(records, 1)
+            while part := list(islice(numbered, LINES_AT_ONCE)):
+                yield rows_of([
+                    {"path": path, "line_no": n} | {f: cells[i] or None for f, i in at.items() if i < len(cells)} for n, cells in part
+                ])
+
+
+def rows_of(rows: list[dict]) -> pa.RecordBatch:
+    kinds = {"line_no": pa.int32(), "header": pa.list_(pa.string())}
+    return pa.RecordBatch.from_pylist(rows, pa.schema([(n, kinds.get(n, pa.string())) for n in ("path", "line_no", "header", *LINE_FIELDS)]))
