@@ -31,7 +31,7 @@ from tidemark.llm.batches import slices, text_column, window_hash
 
 CHUNK_BITS = 8
 HASH_WIDTH = 16
-WORD_MEMORY_BYTES = 192 << 20
+WORD_MEMORY_BYTES = 112 << 20
 CHUNK_MEMORY_BYTES = 16 << 20
 
 
