@@ -46,3 +46,12 @@ def test_decay_edges():
     assert Decay.read({"alpha": 1}).alpha == 1 and Decay.read({"span": 1}).alpha == 1
     assert math.isclose(Decay.read({"half_life": 1}).alpha, 0.5)
     assert Decay.read({"span": 20}).suffix == "_ewma_span_20"
+
+
+def test_feature_job_gives_21_columns_per_measure(spark):
+    from comparing import data_dir
+    from tidemark.plans import jobs
+
+    features = jobs.features_from_saved_bars(spark, data_dir("sf0.001"))
+    assert len(features.columns) == 2 + 5 * 21
+    assert features.filter("price_ma_20d is not null and `price_ewma_alpha_0.1` is not null").count() > 0
