@@ -4,17 +4,16 @@ The aligned panel is long: one row per series and calendar day. Every series
 therefore has exactly the same number of rows (the calendar length), which
 keeps the per-series windows of later operators balanced whatever the input
 skew. The calendar bounds stay inside the plan as scalar subqueries, so nothing
-is collected to the driver; the skeleton is generated from the distinct series
-with ``explode(sequence(lo, hi))`` rather than a cross join, and the
-observations are hash-partitioned by series so the alignment join and every
-later series window share one exchange.
+is collected to the driver. The observations are shuffled by series once; each then
+expands to the days up to the next one, without a join, and every later window
+over a series reuses that shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.columns import as_list, col
@@ -62,21 +61,6 @@ def master_calendar(df: DataFrame, time: str = "trade_date") -> DataFrame:
     return days.select(col(time), F.datediff(col(time), lo).cast("int").alias("day_index"))
 
 
-def series_list(
-    df: DataFrame,
-    keys: Sequence[str],
-    carried: Sequence[str] = (),
-) -> DataFrame:
-    """Distinct series, optionally with a ``__carries_<m>`` flag per measure.
-
-    A series carries a measure when it is non-null on at least one of its rows.
-    """
-    aggs = [(F.count(col(m)) > 0).alias(carries_name(m)) for m in carried]
-    if not aggs:
-        return df.select(*[col(k) for k in keys]).distinct()
-    return df.groupBy(*[col(k) for k in keys]).agg(*aggs)
-
-
 def carries_name(measure: str) -> str:
     return f"__carries_{measure}"
 
@@ -89,7 +73,7 @@ def align_to_calendar(
     carried_flags: bool = False,
     position: str | None = None,
 ) -> DataFrame:
-    """Left-join every series onto the shared daily calendar.
+    """Give every series one row per day of the shared calendar.
 
     One row per series and day between the overall least and greatest date;
     measures come from the series' row for that day, else null. Null-dated
@@ -97,7 +81,8 @@ def align_to_calendar(
     still gets every day with null measures. The input must hold at most one
     row per series and date (deduplicate first otherwise).
 
-    ``carried_flags`` adds ``__carries_<m>`` columns (see :func:`series_list`);
+    ``carried_flags`` adds ``__carries_<m>`` columns, true where the series has the
+    measure on at least one of its rows;
     ``position`` names an optional column holding the day's offset from the
     calendar start.
     """
@@ -105,20 +90,31 @@ def align_to_calendar(
     if measures is None:
         measures = [c for c in df.columns if c not in keys and c != time]
     lo, hi = calendar_bounds(df, time)
-    series = series_list(df, keys, measures if carried_flags else ())
-    skeleton = series.select("*", F.explode(F.sequence(lo, hi)).alias(time))
-    observed = (
-        df.where(col(time).isNotNull())
-        .select(*[col(k) for k in keys], col(time), *[col(m) for m in measures])
-        .repartition(*[col(k) for k in keys])
+    whole = Window.partitionBy(*[col(k) for k in keys])
+    by_day = whole.orderBy(col(time).asc_nulls_last())
+    carried = {carries_name(m): F.count(col(m)).over(whole) > 0 for m in measures} if carried_flags else {}
+    observed = df.select(
+        *[col(k) for k in keys],
+        *[col(m) for m in measures],
+        *[flag.alias(name) for name, flag in carried.items()],
+        col(time).alias("__day"),
+        F.row_number().over(by_day).alias("__nth"),
+        F.lead(col(time)).over(by_day).alias("__next"),
+    )
+    # Each observation stands for the days up to the next one, the first also for those before it.
+    # A row without a date counts only where its series has no other.
+    first = F.when(F.col("__nth") == 1, lo).otherwise(F.col("__day"))
+    last = F.when(F.col("__next").isNull(), hi).otherwise(F.greatest(F.date_sub("__next", 1), F.col("__day")))
+    days = observed.where("__day is not null or __nth = 1").withColumn(time, F.explode(F.sequence(first, last)))
+    panel = days.select(
+        *[col(k) for k in keys],
+        col(time),
+        *[F.when(col(time) == F.col("__day"), col(m)).alias(m) for m in measures],
+        *[col(name) for name in carried],
     )
-    panel = skeleton.join(observed, on=[*keys, time], how="left")
-    ordered = [*keys, time, *measures]
-    extra = [c for c in panel.columns if c not in ordered]
-    out = panel.select(*[col(c) for c in ordered], *[col(c) for c in extra])
     if position:
-        out = out.withColumn(position, F.datediff(col(time), lo))
-    return out
+        panel = panel.withColumn(position, F.datediff(col(time), lo))
+    return panel
 
 
 def pivot_wide(

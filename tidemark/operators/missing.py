@@ -283,24 +283,23 @@ def interpolate(
     time: str = "trade_date",
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Fill by method name (case-sensitive): ffill, bfill, linear, cubic_spline, b_spline, or "None".
+    """Fill by method name (case-sensitive), one of :data:`FILL_METHODS`.
 
     "None" returns the input unchanged; an unknown name raises ``ValueError``.
     """
+    from tidemark.operators import curves, spline
+
+    fills = {
+        "ffill": forward_fill,
+        "bfill": backward_fill,
+        "linear": linear_fill,
+        "b_spline": b_spline_fill,
+        "cubic_spline": spline.cubic_spline_fill,
+        "Chebyshev": curves.chebyshev_fill,
+        "radial_basis_function": curves.radial_basis_fill,
+    }
     if method == "None":
         return df
-    if method == "ffill":
-        return forward_fill(df, keys, time, columns)
-    if method == "bfill":
-        return backward_fill(df, keys, time, columns)
-    if method == "linear":
-        return linear_fill(df, keys, time, columns)
-    if method == "b_spline":
-        return b_spline_fill(df, keys, time, columns)
-    if method == "cubic_spline":
-        from tidemark.operators.spline import cubic_spline_fill
-
-        return cubic_spline_fill(df, keys, time, columns)
-    if method in FILL_METHODS:
-        raise NotImplementedError(f"fill method {method!r} is not available yet")
-    raise ValueError(f"Unknown interpolation type: {method}")
+    if method not in fills:
+        raise ValueError(f"no fill method is named {method!r}; there are {', '.join(fills)} and None")
+    return fills[method](df, keys, time, columns)
