@@ -14,7 +14,7 @@ import pytest
 
 from tidemark.operators.exports import clean_exports
 from tidemark.sources.exports import scan_export_root
-from tidemark.sources.tables import read_parquet, write_parquet
+from tidemark.sources.tables import read_saved, save_table
 
 HEADER = '"Date","Price","Open","High","Low","Vol.","Change %"\n'
 FILES = {
@@ -29,7 +29,7 @@ FILES = {
     + '"02/30/2024","2.00","2.00","2.00","2.00","2K","0.00%"\n',
     "Gold/notes.txt": "not an export\n",
     "Gold/old/c.csv": HEADER + '"01/09/2024","5.00","5.00","5.00","5.00","1K","0.00%"\n',
-    "US Corn+/a.csv": '"Date","Open","High","Low","Price","Change %"\n'
+    "US 5% Corn+/a.csv": '"Date","Open","High","Low","Price","Change %"\n'
     + '"01/07/2024","60.00","67.00","59.00","66.00","10.00%"\n'
     + '"01/05/2024","41.00","61.00","40.00","60.00","50.00%"\n',
     "Header Only/x.csv": HEADER,
@@ -59,7 +59,7 @@ def test_listing_and_lines(spark, export_root):
     assert listing[("Gold", "notes.txt")]["header"] is None
     gold_a = sorted((r["line_no"], r["trade_date"], r["volume"]) for r in lines.collect() if r["file_name"] == "a.csv" and r["folder"] == "Gold")
     assert gold_a[0] == (1, "01/05/2024", "1.5M") and gold_a[3][1] == "not a date"
-    corn = [r for r in lines.collect() if r["folder"] == "US Corn+"]
+    corn = [r for r in lines.collect() if r["folder"] == "US 5% Corn+"]
     assert {r["price"] for r in corn} == {"66.00", "60.00"} and all(r["volume"] is None for r in corn)
 
 
@@ -80,7 +80,7 @@ def test_cleaned_rows(spark, export_root):
     assert gold[dt.date(2024, 1, 5)]["price"] == 140.0 and gold[dt.date(2024, 1, 5)]["volume"] == 1.5e6
     assert gold[dt.date(2024, 1, 2)]["volume"] == 123450.0 and gold[dt.date(2024, 1, 1)]["volume"] is None
     assert gold[dt.date(2024, 1, 6)]["change_pct"] == -10.0
-    corn = {d: r for (s, d), r in rows.items() if s == "US Corn+"}
+    corn = {d: r for (s, d), r in rows.items() if s == "US 5% Corn+"}
     assert corn[dt.date(2024, 1, 7)]["price"] == 66.0 and corn[dt.date(2024, 1, 7)]["volume"] is None
     assert not any(s in ("Empty", "Narrow", "Header Only", "Gold/old", "") for s, _ in rows)
 
@@ -89,9 +89,9 @@ def test_parquet_round_trip(spark, export_root, tmp_path):
     lines, files = scan_export_root(spark, export_root)
     cleaned = clean_exports(lines, files, keep_change=False)
     out = str(tmp_path / "cleaned")
-    write_parquet(cleaned, out)
-    write_parquet(cleaned, out)
-    back = read_parquet(spark, out)
+    save_table(cleaned, out)
+    save_table(cleaned, out)
+    back = read_saved(spark, out)
     assert back.schema == cleaned.schema
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, cleaned.collect()), key=str)
 

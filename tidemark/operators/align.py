@@ -115,26 +115,3 @@ def align_to_calendar(
     if position:
         panel = panel.withColumn(position, F.datediff(col(time), lo))
     return panel
-
-
-def pivot_wide(
-    panel: DataFrame,
-    key: str = "series",
-    time: str = "trade_date",
-    measures: Sequence[str] | None = None,
-    series_names: Sequence[str] | None = None,
-) -> DataFrame:
-    """Wide layout: one row per day and one ``{series}_{measure}`` column per pair.
-
-    Pass ``series_names`` to skip the extra job that finds the distinct series.
-    """
-    if measures is None:
-        measures = [c for c in panel.columns if c not in (key, time)]
-    grouped = panel.groupBy(col(time))
-    pivoted = grouped.pivot(key, list(series_names) if series_names is not None else None)
-    wide = pivoted.agg(*[F.first(col(m)).alias(m) for m in measures])
-    if len(measures) == 1:
-        m = measures[0]
-        renamed = [col(c).alias(c if c == time else f"{c}_{m}") for c in wide.columns]
-        return wide.select(*renamed).orderBy(col(time))
-    return wide.orderBy(col(time))

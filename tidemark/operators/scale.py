@@ -16,13 +16,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.columns import as_list, col, quote
 from tidemark.functions.numeric import finite_or_null, is_finite, null_double
 from tidemark.functions.search import count_at_most
-from tidemark.session import cut_lineage
+from tidemark.functions.yeo_johnson import fit_yeo_johnson
 
 QUANTILE_LEVELS = 1000
 APPROX_QUANTILE_LEVELS = 201
@@ -229,71 +233,34 @@ def yeo_johnson(x: Column, lam: Column) -> Column:
     return F.when(x >= 0, pos).otherwise(neg)
 
 
-def power_transform_fit(
-    df: DataFrame,
-    keys: str | Sequence[str] = "series",
-    columns: Sequence[str] = (),
-    lower: float = -10.0,
-    upper: float = 10.0,
-    grid: int = 81,
-    refine_points: int = 21,
-    refinements: int = 7,
-) -> DataFrame:
+def power_transform_fit(df: DataFrame, keys: str | Sequence[str] = "series", columns: Sequence[str] = ()) -> DataFrame:
     """Fit a Yeo-Johnson lambda per series and measure by maximum likelihood.
 
-    The log-likelihood ``-(k/2) ln(var(psi)) + (lam - 1) sum(sign(x) ln(|x| + 1))``
-    is evaluated for a grid of lambdas per group in one aggregation (values
-    exploded against their group's candidates), the best lambda is kept, and
-    the grid is narrowed around it for ``refinements`` more passes. Each
-    pass's small candidate table is checkpointed to keep lineage short.
-
-    Returns ``keys, measure, k, lambda, mean, sd`` for groups with at least
-    two finite values that are not all equal; mean and sd (population) are
-    those of the transformed values.
+    Returns ``keys, measure, k, lambda, mean, sd`` for groups with at least two
+    finite values that are not all equal; mean and sd (population) are those of the
+    transformed values. A series' values are fitted together as one Arrow group, so
+    a series must fit in a task, as one row per day does.
     """
     keys = as_list(keys)
-    key_cols = [col(k) for k in keys]
-    stacked = F.stack(F.lit(len(columns)), *[e for c in columns for e in (F.lit(c), col(c).cast("double"))])
-    long = df.select(*key_cols, stacked.alias("measure", "x")).where(is_finite(F.col("x")))
-    groups = long.groupBy(*key_cols, F.col("measure")).agg(
-        F.count(F.lit(1)).alias("k"),
-        F.min("x").alias("lo"),
-        F.max("x").alias("hi"),
-        F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("sgn"),
-    )
-    groups = groups.where((F.col("k") >= 2) & (F.col("lo") < F.col("hi"))).drop("lo", "hi")
-    values = long.join(groups.select(*key_cols, "measure"), on=[*keys, "measure"], how="left_semi")
-    gkeys = [*keys, "measure"]
-
-    step = (upper - lower) / (grid - 1)
-    centers = groups.select(*[F.col(k) for k in gkeys], F.lit((upper + lower) / 2).alias("center"))
-    for p in range(refinements + 1):
-        count = grid if p == 0 else refine_points
-        half = (count - 1) // 2
-        offsets = F.array(*[F.lit(float(i - half)) for i in range(count)])
-        cands = centers.select(
-            *[F.col(k) for k in gkeys],
-            F.explode(F.transform(offsets, lambda o: F.col("center") + o * F.lit(step))).alias("lam"),
-        )
-        scored = (
-            values.join(cands, on=gkeys, how="inner")
-            .groupBy(*[F.col(k) for k in gkeys], F.col("lam"))
-            .agg(F.var_pop(yeo_johnson(F.col("x"), F.col("lam"))).alias("var"))
-            .join(groups, on=gkeys, how="inner")
-            .withColumn("ll", -F.col("k") / 2 * F.log(F.col("var")) + (F.col("lam") - 1) * F.col("sgn"))
-            .where(F.col("ll").isNotNull() & ~F.isnan("ll") & (F.abs("ll") != float("inf")))
-        )
-        best = scored.groupBy(*[F.col(k) for k in gkeys]).agg(F.max_by("lam", "ll").alias("center"))
-        centers = cut_lineage(best)
-        step = step * 2 / max(refine_points - 1, 1)
-    fitted = values.join(centers, on=gkeys, how="inner").groupBy(*[F.col(k) for k in gkeys]).agg(
-        F.first("center").alias("lambda"),
-        F.avg(yeo_johnson(F.col("x"), F.col("center"))).alias("mean"),
-        F.stddev_pop(yeo_johnson(F.col("x"), F.col("center"))).alias("sd"),
-    )
-    return fitted.join(groups.select(*[F.col(k) for k in gkeys], "k"), on=gkeys, how="inner").select(
-        *[F.col(k) for k in gkeys], "k", "lambda", "mean", "sd"
-    )
+    inputs = df.select(*[col(k) for k in keys], *[col(c).cast("double").alias(c) for c in columns])
+    fields = [f for f in inputs.schema.fields if f.name in keys]
+    schema = T.StructType([*fields, *T.StructType.fromDDL("measure string, k long, lambda double, mean double, sd double").fields])
+
+    def fit(table: pa.Table) -> pa.Table:
+        found = []
+        for c in columns:
+            x = pc.fill_null(table.column(c), float("nan")).to_numpy()
+            x = x[np.isfinite(x)]
+            if len(x) and x.min() < x.max():
+                lam, mean, sd = fit_yeo_johnson(x)
+                found.append({"measure": c, "k": len(x), "lambda": lam, "mean": mean, "sd": sd})
+        kinds = pa.schema([("measure", pa.string()), ("k", pa.int64()), ("lambda", pa.float64()), ("mean", pa.float64()), ("sd", pa.float64())])
+        result = pa.Table.from_pylist(found, kinds)
+        for place, k in enumerate(keys):
+            result = result.add_column(place, table.schema.field(k), table.column(k).take(pa.array([0] * len(found), pa.int64())))
+        return result
+
+    return inputs.groupBy(*[col(k) for k in keys]).applyInArrow(fit, schema)
 
 
 def power_transform(

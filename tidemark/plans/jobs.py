@@ -14,13 +14,16 @@ Each job takes a session and a data folder holding the input tables as
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.columns import DEFAULT_MEASURES, col
+from tidemark.operators import curves
 from tidemark.operators import exports as ex
 from tidemark.operators.align import align_to_calendar, date_bounds, master_calendar as build_calendar
+from tidemark.operators.backtest import fill_errors
 from tidemark.operators.missing import (
     b_spline_fill as fill_b_spline,
     backward_fill as fill_backward,
@@ -42,9 +45,10 @@ from tidemark.operators.scale import (
 )
 from tidemark.operators.specs import name_collisions, validate_specs
 from tidemark.operators.stats import cross_series_correlation, cross_series_covariance, latest_rows, pairwise_matrix
+from tidemark.operators.wide import export_wide
 from tidemark.plans.pipeline import DEFAULT_WINDOWS, feature_pipeline
 from tidemark.session import cut_lineage, warehouse_path
-from tidemark.sources.tables import read_parquet, read_table, write_parquet
+from tidemark.sources.tables import read_saved, read_table, save_table
 
 KEY = "series"
 TIME = "trade_date"
@@ -61,6 +65,11 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_bars").select(*[col(c) for c in BAR_COLUMNS])
 
 
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """A path in the session's warehouse that no other call uses."""
+    return warehouse_path(spark, "tidemark", f"{name}-{uuid.uuid4().hex}")
+
+
 def _panel(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return align_to_calendar(_bars(spark, data_dir), KEY, TIME, MEASURES, **kw)
 
@@ -224,6 +233,21 @@ def cubic_spline_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_cubic(_panel(spark, data_dir), KEY, TIME, MEASURES)
 
 
+def chebyshev_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interior gaps from one least-squares Chebyshev series over each series' observations."""
+    return curves.chebyshev_fill(_panel(spark, data_dir), KEY, TIME, MEASURES)
+
+
+def radial_basis_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interior gaps by Gaussian interpolation of the three nearest observations on each side."""
+    return curves.radial_basis_fill(_panel(spark, data_dir), KEY, TIME, MEASURES)
+
+
+def fill_method_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean error of forward, backward and linear filling on known values, hidden one at a time."""
+    return fill_errors(_bars(spark, data_dir), KEY, TIME, MEASURES)
+
+
 # ---------------------------------------------------------------------------
 # Export ingest
 # ---------------------------------------------------------------------------
@@ -288,16 +312,15 @@ def clean_series_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_exports_to_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the whole export folder and save it as Parquet, replacing any earlier copy.
+    """Clean the whole export folder and save it as the new version of the table at ``output``.
 
-    Returns the table as read back from ``output`` (by default a folder in the
-    session's warehouse).
+    Returns the table as read back; by default it is a new one in the session's warehouse.
     """
-    output = output or warehouse_path(spark, "tidemark", "cleaned_exports")
+    output = output or new_table_path(spark, "cleaned_exports")
     lines, files = _exports(spark, data_dir)
     cleaned = ex.clean_exports(lines, files, keep_change=False)
-    write_parquet(cleaned.repartition(F.col("series")).sortWithinPartitions("series", "trade_date"), output)
-    return read_parquet(spark, output)
+    save_table(cleaned.repartitionByRange("series", "trade_date").sortWithinPartitions("series", "trade_date"), output)
+    return read_saved(spark, output)
 
 
 def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,31 +336,30 @@ def conflicting_duplicate_dates(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def merge_new_exports(spark: SparkSession, data_dir: str, saved_path: str | None = None) -> DataFrame:
-    """Build the cleaned table from exports before the cutoff, then upsert the later ones in place.
+    """Build the cleaned table from exports before the cutoff, then upsert the later ones into it.
 
     Returns the merged rows with ``action``: ``inserted``, ``replaced`` or ``kept``.
     """
-    saved_path = saved_path or warehouse_path(spark, "tidemark", "merged_exports")
+    saved_path = saved_path or new_table_path(spark, "merged_exports")
     lines, files = _exports(spark, data_dir)
     early = files.where(F.col("modified_at") < F.lit(MERGE_CUTOFF))
     late = files.where(~(F.col("modified_at") < F.lit(MERGE_CUTOFF)))
-    write_parquet(ex.clean_exports_with_source(lines, early), saved_path)
+    save_table(ex.clean_exports_with_source(lines, early), saved_path)
     return merge_exports_into(spark, saved_path, lines, late, files)
 
 
 def merge_exports_into(
     spark: SparkSession, saved_path: str, lines: DataFrame, new_files: DataFrame, all_files: DataFrame
 ) -> DataFrame:
-    """Upsert the lines of ``new_files`` into the saved table at ``saved_path`` and rewrite it.
+    """Upsert the lines of ``new_files`` into the saved table at ``saved_path``.
 
-    The merge result is checkpointed before the table is overwritten, so the
-    write never reads the files it replaces.
+    The merged rows become the table's next version; a stop before it is complete
+    leaves the present one in place, and the merge can simply run again.
     """
-    saved = read_parquet(spark, saved_path)
     incoming = ex.clean_exports_with_source(lines, new_files)
     checks = ex.header_check(ex.read_files(all_files))
-    merged = cut_lineage(ex.merge_cleaned(saved, incoming, checks))
-    write_parquet(merged.drop("action"), saved_path)
+    merged = cut_lineage(ex.merge_cleaned(read_saved(spark, saved_path), incoming, checks))
+    save_table(merged.drop("action"), saved_path)
     return merged.select(*BAR_COLUMNS, "action")
 
 
@@ -413,6 +435,15 @@ def features_from_saved_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_pipeline(_bars(spark, data_dir), KEY, TIME, MEASURES)
 
 
+def wide_feature_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the features with one row per day and one column per series and feature, and describe the columns.
+
+    Returns, for every column of the table as read back, its non-null cells, the first
+    day that has one, and the cell of the last day.
+    """
+    return export_wide(features_from_saved_bars(spark, data_dir), output or new_table_path(spark, "wide_features"), KEY, TIME)
+
+
 def _high_features() -> list[str]:
     cols = ["high"]
     cols += [f"high_ma_{n}d" for n in DEFAULT_WINDOWS]

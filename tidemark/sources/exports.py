@@ -22,7 +22,7 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.exports import BOM
@@ -54,23 +54,18 @@ def _qualified_root(spark: SparkSession, root: str) -> str:
     raise ValueError(f"the export root {root} is a file")
 
 
-def decoded_path(path: Column) -> Column:
-    """A file URI with its percent-escapes decoded (a literal ``+`` stays ``+``)."""
-    return F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
-
-
 def list_export_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``: ``file_id, folder, file_name, path, size_bytes, modified_at``.
 
     ``folder`` is the file's directory relative to the root (``""`` at the
-    root), ``path`` the decoded absolute path.
+    root), ``path`` the absolute path.
     """
     qualified = _qualified_root(spark, root)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(qualified)
-        .select(decoded_path(F.col("path")).alias("path"), "length", "modificationTime")
+        .select("path", "length", "modificationTime")
     )
     prefix = F.lit(qualified + "/")
     rel = F.substring(F.col("path"), len(qualified) + 2, 1 << 30)
@@ -88,9 +83,11 @@ def list_export_files(spark: SparkSession, root: str) -> DataFrame:
 def scan_export_root(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Return ``(lines, files)`` for an export root (see the module docstring)."""
     listing = list_export_files(spark, root)
+    # This column escapes special characters, unlike the listing's; a plus sign stands for itself.
+    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     texts = (
         spark.read.text(_qualified_root(spark, root), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-        .select(decoded_path(F.col("_metadata.file_path")).alias("path"), "value")
+        .select(F.url_decode(escaped).alias("path"), "value")
     )
     parsed = texts.mapInArrow(parse_files, PARSED)
     headers = parsed.where("line_no = 0").select("path", "header")
@@ -100,6 +97,17 @@ def scan_export_root(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     return lines, files
 
 
+def read_series_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every data line of the series' CSV files: ``series, file_name, position`` and the seven cells as text.
+
+    A series is a folder directly under the root; files elsewhere are left out.
+    Cells are those under the file's own header, null where it lacks a column.
+    """
+    lines, _ = scan_export_root(spark, root)
+    of_series = lines.where((F.col("folder") != "") & ~F.col("folder").contains("/"))
+    return of_series.select(F.col("folder").alias("series"), "file_name", F.col("line_no").alias("position"), *LINE_FIELDS)
+
+
 def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of whole CSV files: line 0 with the header, then each data line by that header."""
     csv.field_size_limit(2**31 - 1)

@@ -1,8 +1,10 @@
-"""Saved tables: Parquet scans and writes.
+"""Saved tables: Parquet scans, and writes that never touch an earlier version.
 
 A *data folder* holds one Parquet table per name (``<folder>/<name>.parquet``).
-Writes go through Spark's Parquet writer, so executors write their partitions
-in parallel and nothing passes through the driver.
+A *saved table* is a folder of versions (``<path>/version=<n>``), each a complete
+Parquet table. A write adds a version, which counts once Spark has marked it as
+finished, so a stop during a write leaves the table as it was, and readers keep the
+version they started with. Older versions stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+VERSION = "version="
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -21,14 +25,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Lazily scan a saved table."""
-    return spark.read.parquet(path)
+def saved_versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Number of each version of a saved table, and whether it is complete."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return {}
+    names = [status.getPath().getName() for status in files.listStatus(root)]
+    return {int(n.removeprefix(VERSION)): files.exists(hadoop.Path(f"{path}/{n}/_SUCCESS")) for n in names if n.startswith(VERSION)}
+
+
+def read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """Lazily scan the latest complete version of a saved table."""
+    complete = [n for n, done in saved_versions(spark, path).items() if done]
+    if not complete:
+        raise ValueError(f"no complete version of a saved table at {path}")
+    return spark.read.parquet(f"{path}/{VERSION}{max(complete)}")
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table, replacing any previous table at the path."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def save_table(df: DataFrame, path: str) -> None:
+    """Write the next version of a saved table; ``df`` may read the present one."""
+    df.write.parquet(f"{path}/{VERSION}{max(saved_versions(df.sparkSession, path), default=0) + 1}")

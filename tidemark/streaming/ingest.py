@@ -6,17 +6,15 @@ modified_at`` and the text cells). A streaming query reads the folder and,
 for each micro-batch, keeps the saved cleaned table current:
 
 * the winners of the batch (first line by file name, then line number, per
-  series and parsed date) are merged with the saved rows of the same series,
-  keeping the earlier line, so a file that arrives late but sorts first still
-  wins, and a line delivered twice changes nothing;
-* the table is partitioned by series and written with dynamic partition
-  overwrite, so a batch rewrites only the series it touches; the merge result
-  is checkpointed first, because it reads the partitions it replaces;
-* file headers are appended to a header log; series whose headers disagree
-  (or lack ``Date``) are left out when the table is read.
-
-Every step is idempotent, so replaying a batch after a failure, or stopping
-and restarting the query from its checkpoint, gives the same table.
+  series and parsed date) are added to the table's rows;
+* the headers of its files are added to a header log. A file without data lines
+  lands as one row without a line number, so its header counts too.
+
+Nothing saved is ever rewritten. Reading the table keeps the first of the added
+winners per series and date, so a file that arrives late but sorts first still
+wins, and leaves out series whose headers disagree or lack ``Date``. Both steps
+ignore repeats, so a batch that is stopped at any point and replayed, or a line
+delivered twice, changes nothing.
 """
 
 from __future__ import annotations
@@ -29,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.parsing import parse_formatted_number
 from tidemark.operators import exports as ex
-from tidemark.session import cut_lineage
 
 LANDED_SCHEMA = (
     "file_id bigint, line_no int, folder string, file_name string, header array<string>, "
@@ -55,7 +52,9 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     without ``Vol.`` have null volume.
     """
     rows_path, headers_path = _paths(table_path)
-    rows = spark.read.schema(TABLE_SCHEMA).parquet(rows_path)
+    added = spark.read.schema(TABLE_SCHEMA).parquet(rows_path)
+    rank = F.struct("source_file_name", "source_line_no", "source_file_id", *MEASURES)
+    rows = added.groupBy("series", "trade_date").agg(F.min(rank).alias("w")).select("series", "trade_date", "w.*")
     headers = spark.read.schema(HEADER_SCHEMA).parquet(headers_path)
     files = headers.select(F.col("file_id"), F.col("series"), F.col("header"))
     checks = ex.header_check(files.dropDuplicates(["file_id"]))
@@ -69,23 +68,15 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def merge_batch(batch: DataFrame, table_path: str) -> None:
-    """Fold one batch of landed lines into the saved table (idempotent)."""
-    spark = batch.sparkSession
+def add_batch(batch: DataFrame, table_path: str) -> None:
+    """Add one batch of landed lines to the saved table; adding it again changes nothing."""
     rows_path, headers_path = _paths(table_path)
     files = (
         batch.select("file_id", "folder", "file_name", "header", "modified_at").dropDuplicates(["file_id"])
     )
     read = ex.read_files(files)
-    # Header log first: append-only, so a replayed batch only repeats entries.
     read.select("series", "file_id", "header").write.mode("append").parquet(headers_path)
-    winners = ex.first_wins(ex.attach_lines(batch.drop("header", "modified_at"), read), count_candidates=False)
+    winners = ex.first_wins(ex.attach_lines(batch.where("line_no is not null").drop("header", "modified_at"), read), count_candidates=False)
     incoming = winners.select(
         F.col("parsed_date").alias("trade_date"),
         *[parse_formatted_number(F.col(f"w.{m}")).alias(m) for m in MEASURES],
@@ -94,31 +85,7 @@ def merge_batch(batch: DataFrame, table_path: str) -> None:
         F.col("w.file_id").alias("source_file_id"),
         F.col("series"),
     )
-    # The series a batch touches are few (one per landed folder); listing them
-    # lets the read of the saved rows prune to those partitions.
-    touched = [r["series"] for r in incoming.select("series").distinct().collect()]
-    if not touched:
-        return
-    if _exists(spark, rows_path):
-        saved = spark.read.schema(TABLE_SCHEMA).parquet(rows_path).where(F.col("series").isin(touched))
-    else:
-        saved = spark.createDataFrame([], TABLE_SCHEMA)
-    both = saved.unionByName(incoming)
-    rank = F.struct("source_file_name", "source_line_no", "source_file_id", *MEASURES)
-    merged = both.groupBy("series", "trade_date").agg(F.min(rank).alias("w")).select(
-        "trade_date", *[F.col(f"w.{m}").alias(m) for m in MEASURES],
-        F.col("w.source_file_name").alias("source_file_name"),
-        F.col("w.source_line_no").alias("source_line_no"),
-        F.col("w.source_file_id").alias("source_file_id"),
-        "series",
-    )
-    merged = cut_lineage(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("series")
-        .parquet(rows_path)
-    )
+    incoming.write.mode("append").parquet(rows_path)
 
 
 def start_export_ingest(
@@ -140,7 +107,7 @@ def start_export_ingest(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, _id: merge_batch(batch, table_path))
+        stream.writeStream.foreachBatch(lambda batch, _id: add_batch(batch, table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
