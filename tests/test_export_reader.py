@@ -13,7 +13,7 @@ import tempfile
 import pytest
 
 from tidemark.operators.exports import clean_exports
-from tidemark.sources.exports import scan_export_root
+from tidemark.sources.exports import read_series_lines, scan_export_root
 from tidemark.sources.tables import read_saved, save_table
 
 HEADER = '"Date","Price","Open","High","Low","Vol.","Change %"\n'
@@ -33,6 +33,7 @@ FILES = {
     + '"01/07/2024","60.00","67.00","59.00","66.00","10.00%"\n'
     + '"01/05/2024","41.00","61.00","40.00","60.00","50.00%"\n',
     "Header Only/x.csv": HEADER,
+    "Marked/in quotes.csv": '"\ufeffDate","Price"\n"01/09/2024","5.00"\n',
     "Narrow/large.csv": '"Date","Price"\n' + "".join(f'"01/{d:02d}/2024","{d}.00"\n' for d in range(1, 29)) * 40,
     "Narrow/wide.csv": HEADER + '"02/05/2024","7.00","1.00","8.00","1.00","1K","5,0\n""x"""\n',
     "top.csv": HEADER + '"01/09/2024","5.00","5.00","5.00","5.00","1K","0.00%"\n',
@@ -71,6 +72,12 @@ def test_every_file_keeps_all_its_columns(spark, export_root):
     assert [(r["line_no"], r["volume"], r["change_pct"]) for r in wide] == [(1, "1K", '5,0\n"x"')]
 
 
+def test_lines_of_series_folders(spark, export_root):
+    rows = read_series_lines(spark, export_root).collect()
+    assert {r.series for r in rows} == {"Gold", "US 5% Corn+", "Narrow", "Marked"}
+    assert [(r.position, r.trade_date, r.price) for r in rows if r.series == "Marked"] == [(1, "01/09/2024", "5.00")]
+
+
 def test_cleaned_rows(spark, export_root):
     lines, files = scan_export_root(spark, export_root)
     rows = {(r["series"], r["trade_date"]): r for r in clean_exports(lines, files).collect()}

@@ -7,7 +7,6 @@ column goes through :func:`col`, which quotes the name.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -63,13 +62,6 @@ def base_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return out
 
 
-def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    """Non-key columns of floating or integral type."""
-    skip = set(exclude)
-    numeric = ("double", "float", "int", "bigint", "smallint", "tinyint", "decimal")
-    return [n for n, t in df.dtypes if n not in skip and t.split("(")[0] in numeric]
-
-
 def select_by_pattern(
     df: DataFrame,
     prefix: str | None = None,
@@ -98,16 +90,3 @@ def check_unique_names(names: Iterable[str]) -> None:
         if name in seen:
             raise ValueError(f"two feature settings produce the column {name!r}")
         seen.add(name)
-
-
-def format_number(value: float | int) -> str:
-    """Python's own formatting of a setting value, as used in feature names."""
-    return str(value)
-
-
-_SAFE = re.compile(r"[^0-9A-Za-z_]")
-
-
-def safe_alias(name: str) -> str:
-    """An internal column alias derived from a user column name."""
-    return "__" + _SAFE.sub("_", name)

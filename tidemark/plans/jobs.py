@@ -441,7 +441,8 @@ def wide_feature_export(spark: SparkSession, data_dir: str, output: str | None =
     Returns, for every column of the table as read back, its non-null cells, the first
     day that has one, and the cell of the last day.
     """
-    return export_wide(features_from_saved_bars(spark, data_dir), output or new_table_path(spark, "wide_features"), KEY, TIME)
+    output = output or new_table_path(spark, "wide_features")
+    return export_wide(features_from_saved_bars(spark, data_dir), output, KEY, TIME, listing=_bars(spark, data_dir))
 
 
 def _high_features() -> list[str]:

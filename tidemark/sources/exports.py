@@ -120,7 +120,8 @@ def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             mark = BOM if body != text else ""
             yield rows_of([{"path": path, "line_no": 0, "header": [mark + header[0], *header[1:]]}])
-            at = {field: header.index(name) for name, field in EXPORT_COLUMNS.items() if name in header}
+            names = [header[0].removeprefix(BOM), *header[1:]]  # the mark may also stand within the first name's quotes
+            at = {field: names.index(name) for name, field in EXPORT_COLUMNS.items() if name in names}
             numbered = enumerate(records, 1)
             while part := list(islice(numbered, LINES_AT_ONCE)):
                 yield rows_of([
