@@ -220,6 +220,14 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in extract_main_text(df).orderBy("page_id").collect()] == [main_text(page), "", "", "a\nb"]
 
 
+def test_elements_without_text_end_where_they_should():
+    for start in ("<svg class=i />", "<svg-icon></svg-icon>", "<button-group>", "<button>", "<svg>", "<math/>"):
+        assert main_text(f"<p>one</p>{start}<p>two</p>") == "one\ntwo"
+        assert main_text(f"<p>one</p>{start}<p>two</p><svg><text>x</text></svg><button>y</button><p>three</p>").endswith("three")
+    assert main_text("<p>one</p><svg/><p>two</p><svg><text>x</text></svg><p>three</p>") == "one\ntwo\nthree"
+    assert main_text("<p>one</p><script>let two = '<p>two</p>'") == "one"
+
+
 def test_preferences_share_their_prompt(spark):
     turn = lambda role, text: {"role": role, "text": text}
     ask, good, bad = turn("user", "q"), turn("assistant", "yes <|im_end|>"), turn("assistant", "no")

@@ -14,13 +14,18 @@ from pyspark.sql import types as T
 
 from tidemark.llm.batches import text_column
 
-#: Markup in the order it is tried: comments and declarations, elements whose content is no text, tags.
+#: Markup in the order it is tried: comments and declarations, tags.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|textarea|select|svg|math|iframe|object|title|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.IGNORECASE | re.DOTALL,
 )
+#: Elements whose content is no text, with their end tags. Without one, those of RAW run to the end of the page.
+SILENT = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE)
+    for tag in "script style noscript template textarea select svg math iframe object title button".split()
+}
+RAW = frozenset(["script", "style", "textarea", "title"])
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"display\s*:\s*none|aria-hidden\s*=\s*[\"']?true|(?:^|\s)hidden(?:\s|=|$)", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -77,6 +82,8 @@ def regions(html: str) -> list[Region]:
     #: Open elements: tag, number, evidence so far, inside an article.
     path: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
     pieces: list[str] = []
+    #: Elements without text that have no end tag in the rest of the page.
+    endless: set[str] = set()
     linked = link_depth = number = 0
 
     def close_block() -> None:
@@ -105,13 +112,21 @@ def regions(html: str) -> list[Region]:
             linked += len(text)
 
     at = 0
-    for m in TOKEN.finditer(html):
+    while m := TOKEN.search(html, at):
         if m.start() > at:
             add_text(html[at : m.start()])
         at = m.end()
-        if not m[3]:
+        if not m[2]:
             continue
-        tag, ends = m[3].lower(), bool(m[2])
+        tag, ends = m[2].lower(), bool(m[1])
+        if tag in SILENT and not ends:
+            if tag in ("svg", "math") and m[3].endswith("/"):
+                continue
+            end = None if tag in endless else SILENT[tag].search(html, at)
+            if end or tag in RAW:
+                at = end.end() if end else len(html)
+                continue
+            endless.add(tag)
         if tag in INLINE:
             if tag == "br":
                 pieces.append(" ")
@@ -130,7 +145,7 @@ def regions(html: str) -> list[Region]:
                 path.pop()
             _, _, evidence, inside = path[-1]
             number += 1
-            path.append((tag, number, evidence + element_evidence(tag, m[4], inside), inside or tag in ("article", "main")))
+            path.append((tag, number, evidence + element_evidence(tag, m[3], inside), inside or tag in ("article", "main")))
     if at < len(html):
         add_text(html[at:])
     close_block()
