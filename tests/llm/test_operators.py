@@ -197,6 +197,15 @@ def test_licence_phrases_and_templates(documents, texts, nothing):
     assert license_summary(scan_licenses(nothing)).count() == 0
 
 
+def test_plain_attribution_is_neither_noncommercial_nor_sharealike(spark):
+    want = {
+        "licensed under CC BY 4.0": "cc-by", "licensed under a Creative Commons Attribution 4.0 licence": "",
+        "licensed under CC BY-SA 4.0": "cc-by,cc-by-sa", "licensed under a Creative Commons Attribution-NonCommercial 4.0 licence": "cc-by-nc",
+    }
+    df = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_summary(scan_licenses(df)).collect()} == dict(enumerate(want.values()))
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(8)
     for _ in range(30):

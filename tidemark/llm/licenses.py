@@ -30,6 +30,9 @@ TEMPLATES = [
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
 ]
 
+#: Words that tell a licence from others with nearly the same name; a notice must have those of its template.
+TELLING = frozenset([b"nc", b"nd", b"sa", b"noncommercial", b"noderivatives", b"noderivs", b"sharealike"])
+
 #: Lower case for A-Z, and a space for every ASCII character that is no digit or letter.
 FOLD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 #: Fewest words of a match that counts, most words of a text between chained matches, least share of a template.
@@ -48,12 +51,14 @@ def words_of(text: bytes) -> list[bytes]:
 class TemplateAutomaton:
     """Suffix automaton of several word sequences.
 
+    ``required[t]`` has a bit for the place of each telling word of template t.
     State 0 is the empty match. ``ends[s]`` lists where the words of state s end in
     the templates, ``phrases[s]`` the phrases that end there with their lengths.
     """
 
     def __init__(self, templates: list[tuple[str, str]], phrases: dict[str, str]):
         self.templates = [(label, len(words_of(text.encode()))) for label, text in templates]
+        self.required = [sum(1 << at for at, word in enumerate(words_of(text.encode())) if word in TELLING) for _, text in templates]
         self.step: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
         sequences = [words_of(text.encode()) for _, text in templates] + [words_of(p.encode()) for p in phrases]
@@ -141,25 +146,27 @@ class TemplateAutomaton:
     def chain(self, long: list[tuple[int, int, int]]) -> tuple[list[dict], float]:
         """Join matches that follow one another both in the text and in a template.
 
-        Returns the chains that cover enough of their template, and the largest
-        coverage of any chain.
+        Returns the chains that cover enough of their template, its telling words
+        included, and the largest coverage of any chain.
         """
         open_chains: dict[int, list[int]] = {}
         done = []
         for at, state, held in long:
             for template, end in self.ends[state]:
                 start, chain = at - held + 1, open_chains.get(template)
+                places = (1 << end) - (1 << (end - held))
                 if chain and start - chain[1] <= MOST_GAP and end > chain[2]:
                     chain[3] += min(held, end - chain[2])
                     chain[1:3] = at, end
+                    chain[5] |= places
                 else:
-                    open_chains[template] = chain = [start, at, end, held, template]
+                    open_chains[template] = chain = [start, at, end, held, template, places]
                     done.append(chain)
         spans, best = [], 0.0
-        for first, last, _, covered, template in done:
+        for first, last, _, covered, template, places in done:
             label, size = self.templates[template]
             best = max(best, covered / size)
-            if covered >= LEAST_COVERAGE * size:
+            if covered >= LEAST_COVERAGE * size and not self.required[template] & ~places:
                 spans.append({"label": label, "first_word": first, "last_word": last, "coverage": covered / size})
         return spans, best
 
@@ -168,7 +175,7 @@ def scan_licenses(df: DataFrame, text: str = "text", templates: list[tuple[str,
     """Add a struct ``licenses`` with what each text says about licences.
 
     It holds ``n_words``, the ``places`` of the phrases (first word and label), the
-    ``spans`` that cover a template by 0.8 or more, and ``best_coverage`` (1 with a
+    ``spans`` that cover a template by 0.8 or more with all its telling words, and ``best_coverage`` (1 with a
     phrase). Words are runs of digits, letters and non-ASCII characters, counted
     from 0. Null counts as the empty text, which has no words.
     """
