@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import encode_texts
 from tidemark.llm.exact_dedup import exact_duplicates
-from tidemark.llm.language import UNDETERMINED, identify_languages, is_held_out, train_language_model
+from tidemark.llm.language import identify_languages, is_held_out, train_language_model
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.queries import word_tokenizer
 from tidemark.llm.simhash import near_duplicates
@@ -17,13 +17,14 @@ from tidemark.session import ensure_checkpoint_dir
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no language, and label those that had no label.
+    """Drop documents whose text has no letter, and label those that had no label.
 
-    A label that a document came with is kept.
+    A label that a document came with is kept. Where no label is there to learn
+    from, the others are labelled as undetermined.
     """
     held_out = F.coalesce(is_held_out(docs["doc_id"]), F.lit(False))
     found = identify_languages(docs, train_language_model(docs.filter(~held_out)), lang="found_lang", score="found_score")
-    known = found.filter(F.col("found_lang") != UNDETERMINED)
+    known = found.filter("found_score > 0")
     return known.withColumn("lang", F.coalesce("lang", "found_lang")).select(docs.columns)
 
 

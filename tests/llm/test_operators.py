@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidemark.llm.bpe import decode_ids, encode_texts
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.language import forward_backward, identify_languages, marginals, train_language_model
@@ -147,6 +148,19 @@ def test_languages_are_told_apart_on_unseen_texts(spark, nothing):
     assert {r.lang_pred for r in identify_languages(make(3), untaught).collect()} == {"und"}
 
 
+def test_languages_with_only_long_texts_are_learned(spark):
+    rows = [(i, "kato miru sane " * 5, "x") for i in range(8)] + [(i, "bluth grond weft " * 50, "y") for i in range(8, 16)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(df, train_language_model(df, most_chars=200)).collect()
+    assert all(r.lang_pred == r.lang for r in found)
+
+
+def test_corpus_without_labels_keeps_its_texts(spark):
+    rows = [(1, "kato miru", None), (2, "12 !", None), (3, None, None), (4, "bluth", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.keep_identified(spark, docs, "").collect()) == [(1, "und"), (4, "und")]
+
+
 def test_suffix_order_and_common_prefixes():
     rng = np.random.default_rng(0)
     for n, letters in ((1, 2), (300, 2), (1500, 3), (400, 1)):

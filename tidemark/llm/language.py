@@ -191,27 +191,31 @@ def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "
     """Fit a model on up to ``per_language`` labelled texts of each language.
 
     The sample is bounded: it takes texts of at most ``most_chars`` characters, those
-    with the smallest hash of their key, and is all that comes to the driver.
+    with the smallest hash of their key, and is all that comes to the driver. Where a
+    language has too few of them, the beginnings of longer texts make up for it.
+    Without any label, the model has the one label ``und``.
     """
     place = F.shiftrightunsigned(F.xxhash64(labelled[key]), 11) / float(1 << 53)
     rows = labelled.select(labelled[lang].alias("lang"), text_column(labelled, text).alias("text"), place.alias("place"))
-    rows = rows.filter(F.col("lang").isNotNull() & (F.length("text") <= most_chars))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.filter(F.col("lang").isNotNull()).withColumn("long", F.length("text") > most_chars)
+    counts = {(r["lang"], r["long"]): r["count"] for r in rows.groupBy("lang", "long").count().collect()}
     if not counts:
-        return LanguageModel([])
+        return LanguageModel([UNDETERMINED])
     near = F.lit(False)
-    for name, count in counts.items():
-        near |= (F.col("lang") == name) & (F.col("place") <= 2.0 * per_language / count + 1e-9)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
-    sample = rows.filter(near).withColumn("rank", rank).filter(F.col("rank") <= per_language).orderBy("place", "text").collect()
-    return LanguageModel(sorted(counts)).fit([r["text"] for r in sample], [r["lang"] for r in sample])
+    for (name, long), count in counts.items():
+        if not long or counts.get((name, False), 0) < per_language:
+            near |= (F.col("lang") == name) & (F.col("long") == long) & (F.col("place") <= 2.0 * per_language / count + 1e-9)
+    rows = rows.filter(near).withColumn("text", F.substring("text", 1, most_chars))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("long", "place", "text"))
+    sample = rows.withColumn("rank", rank).filter(F.col("rank") <= per_language).orderBy("place", "text").collect()
+    return LanguageModel(sorted({name for name, _ in counts})).fit([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
 def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang_pred", score: str = "score") -> DataFrame:
     """Add the language that most words of each text belong to, and their expected share.
 
-    A null text, or one without a letter, is ``und`` with score 0. Only the text is
-    looked at. All other columns are kept; ones with the new names are replaced.
+    A null text, or one without a letter, is ``und`` with score 0; every other text has
+    a score above 0. Only the text is looked at. All other columns are kept; ones with the new names are replaced.
     """
     kept = [c for c in df.columns if c not in (lang, score)]
     source = df.select(*[df[c] for c in kept], text_column(df, text).alias("_whole_text"))
