@@ -243,6 +243,19 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in extract_main_text(df).orderBy("page_id").collect()] == [main_text(page), "", "", "a\nb"]
 
 
+def test_wrappers_of_the_page_are_no_boilerplate():
+    prose = "<p>The council met on Tuesday to discuss the new bridge, which will cost more than planned.</p>" * 3
+    want = main_text(prose)
+    around = f"<nav>Home and news</nav>{{}}<div class=comments><ul><li>{prose[:97]}</ul></div><footer>About us</footer>"
+    for inner in (f"<article>{prose}</article>", f"<div id=content>{prose}</div>"):
+        page = around.format(inner)
+        for wrapped in (f"<body class='has-sidebar'>{page}</body>", f"<form>{page}</form>", f"<body class='has-sidebar'><form>{page}</form></body>"):
+            assert main_text(wrapped) == want
+    assert main_text(f"<body class='has-sidebar'><div>{prose}</div></body>") == want
+    assert main_text(f"<h1>News</h1><div class='has-sidebar'><article>{prose}</article><aside>Read this</aside></div>").endswith(want)
+    assert main_text(f"<article><p>A short note on the bridge.</article><div class=comments>{prose}</div>") == "A short note on the bridge."
+
+
 def test_elements_without_text_end_where_they_should():
     for start in ("<svg class=i />", "<svg-icon></svg-icon>", "<button-group>", "<button>", "<svg>", "<math/>"):
         assert main_text(f"<p>one</p>{start}<p>two</p>") == "one\ntwo"

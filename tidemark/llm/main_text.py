@@ -53,8 +53,9 @@ PLAIN_TEXT, LINKED_TEXT, ADJACENT, SAME_PARENT = 1.0, 3.0, 0.5, 0.5
 class Region:
     """Consecutive text blocks of one container; a node of the graph."""
 
-    def __init__(self, evidence: float, container: int, parent: int):
-        self.evidence, self.container, self.parent = evidence, container, parent
+    def __init__(self, element: int, container: int, parent: int):
+        self.element, self.container, self.parent = element, container, parent
+        self.evidence = 0.0
         self.blocks: list[str] = []
         self.chars = self.linked = 0
 
@@ -76,11 +77,32 @@ def element_evidence(tag: str, attributes: str, inside_article: bool) -> float:
     return found
 
 
+def inherited_evidence(parents: list[int], own: list[float], sizes: list[int]) -> list[float]:
+    """Evidence of each element and all around it; elements are numbered as they begin.
+
+    An element that holds most of the page's text is a wrapper if nothing stands
+    outside it, or if it holds one marked as the article that is in no boilerplate
+    of its own. That a wrapper looks like boilerplate says nothing about its text.
+    """
+    own, held, whole = list(own), list(sizes), sum(sizes)
+    has_article = [e < 0 for e in own]
+    for n in range(len(own) - 1, 0, -1):
+        if own[n] > 0 and 2 * held[n] > whole and (has_article[n] or held[n] == whole):
+            own[n] = 0.0
+        held[parents[n]] += held[n]
+        has_article[parents[n]] |= has_article[n] and own[n] <= 0
+    for n in range(1, len(own)):
+        own[n] += own[parents[n]]
+    return own
+
+
 def regions(html: str) -> list[Region]:
     """The text blocks of a page, grouped by the container they stand in."""
     found: list[Region] = []
     #: Open elements: tag, number, evidence so far, inside an article.
     path: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
+    #: Of each element so far: the one around it, its own evidence, and the characters directly in it.
+    parents, own, sizes = [0], [0.0], [0]
     pieces: list[str] = []
     #: Elements without text that have no end tag in the rest of the page.
     endless: set[str] = set()
@@ -97,10 +119,11 @@ def regions(html: str) -> list[Region]:
                 place -= 1
             container = path[place][1]
             if not found or found[-1].container != container:
-                found.append(Region(path[-1][2], container, path[max(0, place - 1)][1]))
+                found.append(Region(path[-1][1], container, path[max(0, place - 1)][1]))
             region = found[-1]
             region.blocks.append(text)
             region.chars += len(text)
+            sizes[path[-1][1]] += len(text)
             region.linked += min(linked, len(text))
         linked = 0
 
@@ -143,12 +166,18 @@ def regions(html: str) -> list[Region]:
         elif tag not in VOID:
             if tag in ENDED_BY.get(path[-1][0], ()):
                 path.pop()
-            _, _, evidence, inside = path[-1]
+            _, around, evidence, inside = path[-1]
             number += 1
-            path.append((tag, number, evidence + element_evidence(tag, m[3], inside), inside or tag in ("article", "main")))
+            parents.append(around)
+            own.append(element_evidence(tag, m[3], inside))
+            sizes.append(0)
+            path.append((tag, number, evidence + own[-1], inside or tag in ("article", "main")))
     if at < len(html):
         add_text(html[at:])
     close_block()
+    evidence = inherited_evidence(parents, own, sizes)
+    for region in found:
+        region.evidence = evidence[region.element]
     return found
 
 
