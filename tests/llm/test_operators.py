@@ -20,7 +20,7 @@ from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.language import forward_backward, identify_languages, marginals, train_language_model
 from tidemark.llm.licenses import license_summary, scan_licenses
 from tidemark.llm.main_text import extract_main_text, main_text, minimum_cut
-from tidemark.llm.mixing import mix_sources
+from tidemark.llm.mixing import mix_sources, mixed_passages
 from tidemark.llm.preferences import as_turns, format_preferences
 from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.simhash import anchor_blocks, near_duplicates
@@ -117,6 +117,31 @@ def test_mix_meets_its_targets(documents, texts, nothing):
     assert mix_sources(nothing).count() == 0
 
 
+def test_mix_is_interleaved_by_weight(spark):
+    rows = [(i, f"w{i} " * 10, "abc"[i % 3]) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixed_passages(df, most_repeats=4, block_words=10).orderBy("slot", "offset").collect()
+    assert len({r.slot for r in mix}) == len(mix) and all(r.first == 0 and r.last <= 10 for r in mix)
+    for start in range(0, len(mix) - 80, 40):
+        part = Counter(r.doc_id % 3 for r in mix[start : start + 80])
+        assert all(abs(part[s] - 80 * w / 8) <= 4 for s, w in enumerate((5, 2, 1)))
+
+
+def test_rows_without_an_id_of_their_own_count_for_themselves(spark):
+    rng = random.Random(3)
+    one, two, three = (sentence(rng, 40) for _ in range(3))
+    rows = [(None, one, "a", "x"), (None, two, "a", "x"), (7, three, "a", "x"), (7, three, "a", "x"), (7, "short text", "a", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    assert sorted(r.size for r in mix_sources(docs).collect() if r.taken <= 2 * r.size) == [2, 40, 40, 40, 40]
+    kept = corpus_pipeline.keep_first_copies(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted([one, two, three, "short text"])
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted([one, two, three, "short text"])
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert 5 <= len(mixed) <= 10 and {r.text for r in mixed} == {one, two, three, "short text"}
+    assert [(r.slot, r.offset) for r in mixed] == sorted({(r.slot, r.offset) for r in mixed})
+
+
 def test_chain_probabilities_equal_the_plain_recursion():
     rng = np.random.default_rng(1)
     for n in (1, 2, 50):

@@ -61,7 +61,8 @@ def block_schedule(sources: DataFrame, slots: int, block_words: int) -> DataFram
     unit interval and gives that source slot i, so every stretch of the mix is
     close to the target weights. A source's slots take its blocks in turn, from
     the start again after the last, until its target is reached. Slots that the
-    sequence still owes a source at its end (a few at most) follow at the end.
+    sequence still owes a source at its end (a few at most) follow at the end,
+    one of each source in turn.
     """
     upto = F.sum("target").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0))
     total = F.sum("target").over(Window.partitionBy())
@@ -91,7 +92,8 @@ def block_schedule(sources: DataFrame, slots: int, block_words: int) -> DataFram
         sources.join(given, "source_no", "left")
         .withColumn("given", F.coalesce("given", F.lit(0)))
         .filter("given < needed")
-        .select(F.lit(slots).cast("long").alias("slot"), "source_no", F.explode(F.sequence("given", F.col("needed") - 1)).alias("rank"))
+        .select("source_no", "given", F.explode(F.sequence("given", F.col("needed") - 1)).alias("rank"))
+        .select((slots + (F.col("rank") - F.col("given")) * sources.count() + F.col("source_no")).alias("slot"), "source_no", "rank")
     )
     first = F.col("block") * block_words
     last = F.least(first + block_words, F.when(F.col("rank") < F.col("passes") * F.col("blocks"), F.col("source_size")).otherwise(F.col("rest")))
@@ -104,6 +106,68 @@ def block_schedule(sources: DataFrame, slots: int, block_words: int) -> DataFram
     )
 
 
+def laid_documents(
+    df: DataFrame, key: str, text: str, source: str, row: str | None, weights: tuple[float, ...], share: float, most_repeats: int
+) -> tuple[DataFrame, DataFrame]:
+    """The documents laid end to end by source, with their first word's place ``start``, and the written sources.
+
+    Each row counts for itself: its written number, or the column ``row``, tells it
+    from others with the same key or none.
+    """
+    number = F.monotonically_increasing_id() if row is None else df[row]
+    size = F.regexp_count(text_column(df, text), F.lit(WORDS)).cast("long")
+    sizes = cut_lineage(df.select(number.alias("row"), df[key].alias("doc_key"), df[source].alias("source"), size.alias("size")))
+    sources = cut_lineage(source_targets(sizes, weights, share, most_repeats))
+
+    named = sizes.alias("d").join(sources.alias("s"), F.expr("d.source <=> s.source")).drop("source")
+    place = F.when(F.col("doc_key").isNull(), F.xxhash64("row", F.lit("order"))).otherwise(F.xxhash64("doc_key", F.lit("order")))
+    part = F.pmod(F.shiftrightunsigned(place, 20), F.ceil(F.col("documents") / PART_DOCUMENTS))
+    placed = named.withColumn("place", place).withColumn("part", part)
+    return running_total(placed, "source_no", "part", ["place", "doc_key", "row"], "size", "start"), sources
+
+
+def passages(documents: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:
+    """The mix of laid documents: ``slot``, ``offset``, ``row``, ``doc_key``, ``size``, ``first`` and ``last``."""
+    slots = int(sources.agg(F.coalesce(F.ceil(F.sum("target") / block_words), F.lit(0))).first()[0])
+    pieces = documents.filter("size > 0").select(
+        "row", "doc_key", "source_no", "start", "size",
+        F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words))).alias("block"),
+    )
+    begin, end = F.greatest("first", "start"), F.least("last", F.col("start") + F.col("size"))
+    return (
+        pieces.join(block_schedule(sources, slots, block_words), ["source_no", "block"])
+        .filter(begin < end)
+        .select(
+            "slot", (begin - F.col("first")).alias("offset"), "row", "doc_key", "size",
+            (begin - F.col("start")).alias("first"), (end - F.col("start")).alias("last"),
+        )
+    )
+
+
+def mixed_passages(
+    df: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    row: str | None = None,
+    weights: tuple[float, ...] = (5, 2, 1),
+    share: float = 1.5,
+    most_repeats: int = 2,
+    block_words: int = 256,
+) -> DataFrame:
+    """The mix itself: which words of which document stand at each place of it.
+
+    In the order of ``slot`` and ``offset``, the mix holds the words ``first`` up to
+    ``last`` (counted from 0, the last one left out) of the document with the key.
+    ``row`` tells rows apart and ``size`` is the document's word count. The documents
+    of a source are laid end to end in the order of a hash of their keys and cut
+    into blocks of ``block_words`` words; ``block_schedule`` gives each slot a block.
+    Only a document at the end of a source's last pass is taken in part.
+    """
+    documents, sources = laid_documents(df, key, text, source, row, weights, share, most_repeats)
+    return passages(documents, sources, block_words).withColumnRenamed("doc_key", key)
+
+
 def mix_sources(
     df: DataFrame,
     key: str = "doc_id",
@@ -114,33 +178,14 @@ def mix_sources(
     most_repeats: int = 2,
     block_words: int = 256,
 ) -> DataFrame:
-    """How many words the mix takes of each document, repeats counted.
+    """How many words the mix of ``mixed_passages`` takes of each document, repeats counted.
 
     Returns the key, ``size`` (words of the text, null: 0), ``source_size``,
-    ``target`` (of its source) and ``taken``. The documents of a source are laid
-    end to end in the order of a hash of their keys and cut into blocks of
-    ``block_words`` words; ``block_schedule`` says which blocks the mix takes.
-    Only a document at the end of a source's last pass is taken in part. Empty
-    documents are taken zero times. Reruns give the same mix.
+    ``target`` (of its source) and ``taken`` for every row. Empty documents are
+    taken zero times. Reruns give the same mix.
     """
-    sizes = cut_lineage(df.select(df[key].alias("doc_key"), df[source].alias("source"), F.regexp_count(text_column(df, text), F.lit(WORDS)).cast("long").alias("size")))
-    sources = cut_lineage(source_targets(sizes, weights, share, most_repeats))
-    slots = int(sources.agg(F.coalesce(F.ceil(F.sum("target") / block_words), F.lit(0))).first()[0])
-
-    named = sizes.alias("d").join(sources.alias("s"), F.expr("d.source <=> s.source")).drop("source")
-    place = F.xxhash64("doc_key", F.lit("order"))
-    part = F.pmod(F.shiftrightunsigned(place, 20), F.ceil(F.col("documents") / PART_DOCUMENTS))
-    laid = running_total(named.withColumn("place", place).withColumn("part", part), "source_no", "part", ["place", "doc_key"], "size", "start")
-    pieces = laid.filter("size > 0").select(
-        "doc_key", "source_no", "start", "size",
-        F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words))).alias("block"),
-    )
-    overlap = F.least("last", F.col("start") + F.col("size")) - F.greatest("first", "start")
-    taken = (
-        pieces.join(block_schedule(sources, slots, block_words), ["source_no", "block"])
-        .groupBy("doc_key")
-        .agg(F.sum(F.greatest(overlap, F.lit(0))).cast("long").alias("taken"))
-    )
-    return named.join(taken, "doc_key", "left").select(
+    documents, sources = laid_documents(df, key, text, source, None, weights, share, most_repeats)
+    taken = passages(documents, sources, block_words).groupBy("row").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
+    return documents.join(taken, "row", "left").select(
         F.col("doc_key").alias(key), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
