@@ -208,6 +208,14 @@ def test_repeated_strings_are_removed(documents, texts, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_repeats_are_found_without_unique_keys(spark):
+    rng = random.Random(6)
+    shared, copy, own = (sentence(rng, 80) for _ in range(3))
+    rows = [(None, "a" + shared), (None, "b" + shared), (7, copy), (7, copy), (7, own)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=200).collect()
+    assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in found) == [(0, "a"), (0, "b"), (7, ""), (7, ""), (7, own)]
+
+
 def test_top_inner_products(spark):
     rng = random.Random(4)
     rows = [(i, [rng.choice([-0.5, 0.25, 0.1]) for _ in range(6)]) for i in range(700)]

@@ -45,9 +45,8 @@ def pieces_of(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def text_pieces(bodies: DataFrame, length: int) -> DataFrame:
-    """``doc_key, first, starts, marker, digest`` of every run of starts; marker and digest stand for its bytes."""
-    kind = bodies.schema["doc_key"].dataType
-    schema = T.StructType([T.StructField("doc_key", kind), *T.StructType.fromDDL("first long, starts int, marker long, digest long").fields])
+    """``text_id, first, starts, marker, digest`` of every run of starts; marker and digest stand for its bytes."""
+    schema = T.StructType.fromDDL("text_id long, first long, starts int, marker long, digest long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_digest
@@ -60,7 +59,7 @@ def text_pieces(bodies: DataFrame, length: int) -> DataFrame:
                     first, starts, marker = pieces_of(part, length)
                     ends = (first + starts + length - 1).tolist()
                     digest = np.frombuffer(b"".join([xxh64_digest(part[a:b]) for a, b in zip(first.tolist(), ends)]), dtype=">i8")
-                    keys = batch.column("doc_key").take(pa.array(np.full(len(first), row)))
+                    keys = batch.column("text_id").take(pa.array(np.full(len(first), row)))
                     columns = [keys, pa.array(first + offset), pa.array(starts.astype(np.int32)), pa.array(marker), pa.array(digest.astype(np.int64))]
                     yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
@@ -96,9 +95,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
 
     Returns the key, ``n_bytes``, ``removed`` (maximal runs of removed bytes, as start
     and stop) and ``kept`` (the remaining bytes). Null counts as empty; texts shorter
-    than ``length`` and documents without a key stay whole. Strings are compared in
-    the input, overlaps and the same document included. Keys are expected to be
-    unique.
+    than ``length`` stay whole. Strings are compared in the input, overlaps and the
+    same document included. Rows are told apart by a 64-bit hash of key and text, so
+    keys may repeat or be null; rows equal in both lose the same bytes.
 
     All starts of a document are cut into short runs by markers that depend on the
     bytes alone, so equal strings meet at one marker. Runs whose marker occurs once
@@ -109,12 +108,12 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     around a passage, not with its copies.
     """
     everything = df.select(df[key].alias("doc_key"), text_column(df, text).cast("binary").alias("body"))
-    # Both joins below read the same filtered rows, so Spark shuffles the texts once.
-    bodies = everything.filter("doc_key is not null")
-    pieces = cut_lineage(text_pieces(bodies.filter(F.length("body") >= length), length))
+    # Both joins below read the same columns of all rows, so Spark shuffles the texts once.
+    bodies = everything.withColumn("text_id", F.xxhash64("doc_key", "body"))
+    pieces = cut_lineage(text_pieces(bodies.filter(F.length("body") >= length).select("text_id", "body"), length))
     shared = pieces.groupBy("marker").agg(F.count("*").alias("times")).filter("times > 1").select("marker")
     pieces = cut_lineage(pieces.join(shared, "marker"))
-    one = F.min(F.struct("doc_key", "first", "starts")).alias("one")
+    one = F.min(F.struct("text_id", "first", "starts")).alias("one")
     kinds = pieces.groupBy("marker", "digest").agg(F.count("*").alias("copies"), one)
     mixed = kinds.groupBy("marker").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("marker")
     kinds = cut_lineage(kinds.join(mixed.withColumn("mixed", F.lit(True)), "marker", "left"))
@@ -122,8 +121,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     total = open_kinds.agg(F.coalesce(F.sum(F.col("starts") + length - 1), F.lit(0))).first()[0]
     shard = F.pmod(F.xxhash64("marker"), F.lit(total // SHARD_BYTES + 1))
 
-    wanted = open_kinds.groupBy("doc_key").agg(F.collect_list(F.struct("marker", "digest", "first", "starts")).alias("wanted"))
-    cut = bodies.join(wanted, "doc_key").select("body", F.explode("wanted").alias("w")).select(
+    wanted = open_kinds.groupBy("text_id").agg(F.collect_list(F.struct("marker", "digest", "first", "starts")).alias("wanted"))
+    cut = bodies.join(wanted, "text_id").dropDuplicates(["text_id", "doc_key"]).select("body", F.explode("wanted").alias("w")).select(
         "w.marker", "w.digest", "w.starts", F.substring("body", F.col("w.first").cast("int") + 1, F.col("w.starts") + length - 1).alias("bytes")
     )
 
@@ -140,12 +139,11 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
         .select("marker", "digest", F.when(F.col("copies") > 1, everywhere).otherwise(F.col("ranges")).alias("ranges"))
         .filter("ranges is not null")
     )
-    covered = pieces.join(verdicts, ["marker", "digest"]).select("doc_key", "first", F.explode("ranges").alias("r"))
-    by_document = covered.groupBy("doc_key").agg(
-        F.collect_list(F.struct((F.col("first") + F.col("r.start")).alias("start"), (F.col("first") + F.col("r.stop") + length - 1).alias("stop"))).alias("covered")
+    covered = pieces.join(verdicts, ["marker", "digest"]).select("text_id", "first", F.explode("ranges").alias("r"))
+    by_document = covered.groupBy("text_id").agg(
+        F.collect_set(F.struct((F.col("first") + F.col("r.start")).alias("start"), (F.col("first") + F.col("r.stop") + length - 1).alias("stop"))).alias("covered")
     )
-    unnamed = everything.filter("doc_key is null").withColumn("covered", F.lit(None))
-    return cut_documents(bodies.join(by_document, "doc_key", "left").union(unnamed), key)
+    return cut_documents(bodies.join(by_document, "text_id", "left"), key)
 
 
 def merged(ranges: list[dict[str, int]]) -> list[dict[str, int]]:
