@@ -18,6 +18,21 @@ def text_column(df: DataFrame, name: str) -> Column:
     return F.coalesce(df[name].cast("string"), F.lit(""))
 
 
+def pick(df: DataFrame, **columns: str) -> DataFrame:
+    """The named columns under new names, found by their exact names whatever other columns the table has.
+
+    Names with dots, or that differ from another's only in case, are fine. A name
+    that no column has exactly may match one in other letter case.
+    """
+    exact = {name: i for i, name in reversed(list(enumerate(df.columns)))}
+    loose = {name.lower(): i for name, i in exact.items()}
+    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    places = {new: exact.get(name, loose.get(name.lower())) for new, name in columns.items()}
+    if None in places.values():
+        raise ValueError(f"no column {[columns[new] for new, i in places.items() if i is None]} among {df.columns}")
+    return numbered.select(*[F.col(f"c{i}").alias(new) for new, i in places.items()])
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``most_bytes`` of the text column, one row at least."""
     sizes = batch.column(column).cast(pa.large_string())

@@ -13,6 +13,7 @@ from tidemark.llm.language import identify_languages, is_held_out, train_languag
 from tidemark.llm.licenses import license_summary, scan_licenses
 from tidemark.llm.main_text import extract_main_text
 from tidemark.llm.mixing import mix_sources
+from tidemark.llm.quality import judge_quality, some_labels, train_quality_model
 from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.simhash import near_duplicates
 from tidemark.llm.top_k import top_inner_products
@@ -81,3 +82,11 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every document, by fixed rules and by trees learned from the labelled ones."""
+    documents, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    sample = some_labels(labels.select("doc_id", "quality").filter("quality is not null"), most_rows=20_000)
+    model = train_quality_model(documents.join(F.broadcast(sample), "doc_id"))
+    return judge_quality(documents, model)

@@ -1,7 +1,9 @@
-"""Suffix arrays and common prefixes of byte strings in numpy."""
+"""Suffix arrays and common prefixes of byte and number strings in numpy."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 
@@ -14,14 +16,19 @@ def packed_words(text: np.ndarray) -> np.ndarray:
 
 
 def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of all suffixes of a byte string, and the place of each in it."""
+    return refined_order(packed_words(text), 8)
+
+
+def refined_order(words: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of all suffixes, and the place of each in it, by Larsson-Sadakane refinement.
 
-    Suffixes are first grouped by eight bytes. Each round splits the groups that are
-    left by the group of the suffix ``known`` bytes on, which doubles what is known;
-    groups of one take no further part.
+    Suffixes are first grouped by ``words``, a number for the first ``known`` symbols of
+    each. Each round splits the groups that are left by the group of the suffix
+    ``known`` symbols on, which doubles what is known; groups of one take no further
+    part.
     """
-    n = len(text)
-    words = packed_words(text)
+    n = len(words)
     order = np.argsort(words, kind="stable")
     ordered = words[order]
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -29,7 +36,6 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rank = np.empty(n, dtype=np.int64)
     rank[order] = np.repeat(starts, sizes)
     open_places = np.flatnonzero(np.repeat(sizes, sizes) > 1)
-    known = 8
     while len(open_places):
         members = order[open_places]
         group, onward = rank[members], members + known
@@ -47,22 +53,11 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, rank
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """Length of the prefix that each suffix in the order shares with the one before it.
-
-    By Kasai's argument, dropping the first byte of two neighbours that are preceded
-    by the same byte shortens their common prefix by one. So only positions whose
-    preceding bytes differ are compared, eight bytes at a time; the others follow.
-    """
-    n = len(text)
-    before = np.where(rank > 0, order[rank - 1], -1)
-    at = np.arange(n)
-    fresh = (before <= 0) | (at == 0)
-    fresh |= text[at - 1] != text[np.maximum(before - 1, 0)]
-    left = np.flatnonzero(fresh)
-    right, length = before[left], np.zeros(len(left), dtype=np.int64)
+def equal_bytes(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many bytes agree from each left and right place on, compared eight at a time."""
+    n, length = len(text), np.zeros(len(left), dtype=np.int64)
     words = packed_words(text)
-    active = np.flatnonzero(right >= 0)
+    active = np.arange(len(left))
     while len(active):
         a, b = left[active] + length[active], right[active] + length[active]
         inside = np.maximum(a, b) < n
@@ -73,7 +68,45 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, rank: np.ndarray) -> np
             same[(differ >> np.uint64(56 - 8 * k) != 0) & (same == 8)] = k
         length[active] += same
         active = active[same == 8]
-    length = np.where(right >= 0, np.minimum(length, n - np.maximum(left, right)), 0)
+    return np.minimum(length, n - np.maximum(left, right))
+
+
+def equal_numbers(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many numbers agree from each left and right place on; the last number of the text must be unique.
+
+    The fewer pairs are left, the longer the stretches that are compared at once.
+    """
+    longest = 1 << 14
+    padded, length = np.append(text, np.zeros(longest, dtype=text.dtype)), np.zeros(len(left), dtype=np.int64)
+    active = np.arange(len(left))
+    while len(active):
+        steps = np.arange(min(longest, max(4, (1 << 17) // len(active))))
+        a, b = left[active] + length[active], right[active] + length[active]
+        differ = padded[a[:, None] + steps] != padded[b[:, None] + steps]
+        first = differ.argmax(axis=1)
+        ended = differ[np.arange(len(active)), first]
+        length[active] += np.where(ended, first, len(steps))
+        active = active[~ended]
+    return length
+
+
+def common_prefixes(
+    text: np.ndarray, order: np.ndarray, rank: np.ndarray, equal: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] = equal_bytes
+) -> np.ndarray:
+    """Length of the prefix that each suffix in the order shares with the one before it.
+
+    By Kasai's argument, dropping the first symbol of two neighbours that are preceded
+    by the same symbol shortens their common prefix by one. So only positions whose
+    preceding symbols differ are compared; the others follow.
+    """
+    before = np.where(rank > 0, order[rank - 1], -1)
+    at = np.arange(len(text))
+    fresh = (before <= 0) | (at == 0)
+    fresh |= text[at - 1] != text[np.maximum(before - 1, 0)]
+    left = np.flatnonzero(fresh)
+    paired = before[left] >= 0
+    length = np.zeros(len(left), dtype=np.int64)
+    length[paired] = equal(text, left[paired], before[left][paired])
     latest = np.cumsum(fresh) - 1
     by_position = length[latest] - (at - left[latest])
     return by_position[order]
