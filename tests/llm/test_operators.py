@@ -197,14 +197,21 @@ def test_suffix_order_and_common_prefixes():
         assert common_prefixes(text, order, rank)[1:].tolist() == shared
 
 
-def test_repeated_strings_are_removed(documents, texts, nothing):
+@pytest.mark.parametrize("shard_bytes", [2 << 20, 1500])
+def test_repeated_strings_are_removed(spark, texts, nothing, shard_bytes):
+    rng = random.Random(12)
+    passage = sentence(rng, 70)
+    # One passage in many surroundings fills several shards of the smaller size.
+    texts = texts + [sentence(rng, 15) + f" {passage[rng.randint(0, 20):]} " + sentence(rng, 15) for _ in range(40)]
+    documents = spark.createDataFrame([(i, t, None, "o", 1) for i, t in enumerate(texts)], "doc_id long, text string, body string, TEXT string, `a.b` int").repartition(3)
     bodies = [(t or "").encode() for t in texts]
     seen = Counter(b[i : i + 200] for b in bodies for i in range(len(b) - 199))
-    rows = {r.doc_id: r for r in remove_repeats(documents, length=200).collect()}
+    rows = {r.doc_id: r for r in remove_repeats(documents, length=200, shard_bytes=shard_bytes).collect()}
     for i, body in enumerate(bodies):
         gone = {k for p in range(len(body) - 199) if seen[body[p : p + 200]] > 1 for k in range(p, p + 200)}
         assert bytes(rows[i].kept) == bytes(c for k, c in enumerate(body) if k not in gone)
-        assert sum(r.stop - r.start for r in rows[i].removed) == len(gone)
+        edges = sorted(k for k in gone if k - 1 not in gone), sorted(k + 1 for k in gone if k + 1 not in gone)
+        assert [(r.start, r.stop) for r in rows[i].removed] == list(zip(*edges))
     assert remove_repeats(nothing).count() == 0
 
 
