@@ -9,13 +9,16 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tidemark.llm.bpe import decode_ids, encode_texts
+from tidemark.llm.bpe import decode_ids, encode_texts, token_digests
 from tidemark.llm.exact_dedup import exact_duplicates
 from tidemark.llm.language import forward_backward, identify_languages, marginals, train_language_model
 from tidemark.llm.licenses import license_summary, scan_licenses
@@ -237,6 +240,21 @@ def test_top_inner_products(spark):
     assert top_inner_products(df.limit(0), df.vec_id % 50 == 0).count() == 0
 
 
+def test_large_components_are_scored_exactly(spark):
+    big = 300_000.0
+    rows = [(0, [big, 1.0]), (1, [big, 0.5]), (2, [-big, big]), (3, [1e-3, 3.0]), (3, [1.0, 1.0]), (50, [2.0**40, 0.0]), (51, [3.0, 2.0**44])]
+    df = spark.createDataFrame([(*r, "x", 1) for r in rows], "vec_id long, embedding array<double>, EMBEDDING string, `a.b` int")
+    floor = [(i, [int(np.floor(256 * x)) for x in v]) for i, v in rows]
+    want = []
+    for q, own in (floor[0], floor[3], floor[4], floor[5]):
+        scores = sorted((-sum(a * b for a, b in zip(own, v)), i) for i, v in floor if i != q)
+        want += [(q, -s, i) for s, i in scores]
+    found = top_inner_products(df, df.vec_id.isin(0, 50), k=9).collect()
+    assert sorted((r.query_id, r.score, r.vec_id) for r in found) == sorted(w for w in want if w[0] in (0, 50))
+    with pytest.raises(Exception, match="64 bits"):
+        top_inner_products(spark.createDataFrame([(0, [2.0**40]), (1, [2.0**40])], "vec_id long, embedding array<double>"), F.lit(True)).collect()
+
+
 def test_licence_phrases_and_templates(documents, texts, nothing):
     phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     rows = {r.doc_id: r for r in license_summary(scan_licenses(documents)).collect()}
@@ -304,6 +322,66 @@ def test_elements_without_text_end_where_they_should():
     assert main_text("<p>one</p><script>let two = '<p>two</p>'") == "one"
 
 
+#: Page layouts; {a} stands for the article's paragraphs, made up like all else here.
+MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News of the day</a><li><a href=/s>Sport and weather</a></ul>"
+LAYOUTS = {
+    "article": f"<nav>{MENU}</nav><article>{{a}}</article><footer>About us</footer>",
+    "bare div": f"<nav>{MENU}</nav><div>{{a}}</div><footer><p>About us and our partners in the region</footer>",
+    "paragraphs in the body": f"<body><header>{MENU}</header>{{a}}<footer>About us</footer></body>",
+    "section": f"<header><h2>The Daily</h2></header><section>{{a}}</section><section class=comments><p>Great read, thank you very much for this!</section>",
+    "table": f"<table><tr><td colspan=2>{MENU}<tr><td>{MENU}<td>{{a}}<tr><td><a href=/>Contact</a></table>",
+    "one advert after it": "{a}<div class=ad>Buy two pairs of shoes and pay for one, only today!</div>",
+    "adverts between paragraphs": "<div>{ads}</div><aside>Read this next</aside>",
+    "nested divs without names": f"<div><div>{MENU}</div><div><div><div>{{a}}</div></div></div><div>{MENU}</div></div>",
+    "long comments": "<div class=x1>{a}</div><div id=comments>" + "<p>I have lived near the old bridge for forty years and never saw it closed for so long." * 30 + "</div>",
+    "cookie notice first": "<div class=cookie-banner><p>We use cookies to give you the best experience on our site, and so do our partners.</div><main>{a}</main>",
+    "form around the page": f"<form action=/search>{MENU}<div>{{a}}</div><input type=submit></form>",
+    "sidebars": f"<div class=row><div class=sidebar>{MENU}<p>Our newsletter comes once a week.</div><div>{{a}}</div><div class=sidebar><p>Most read this week</div></div>",
+    "blockquote and list": f"<nav>{MENU}</nav><div>{{quoted}}</div><footer>About us</footer>",
+}
+
+
+@pytest.mark.parametrize("length", [1, 2, 5, 40])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_articles_are_found_in_any_layout(layout, length):
+    rng = random.Random(length)
+    paragraphs = [sentence(rng, rng.randint(25, 60)) + "." for _ in range(length)]
+    plain = "".join(f"<p>{p}</p>" for p in paragraphs)
+    ads = "".join(f"<p>{p}</p><div class='ad-slot'>Buy now!</div>" for p in paragraphs)
+    quoted = "".join(f"<blockquote>{p}</blockquote>" if i % 2 else f"<ul><li>{p}</ul>" for i, p in enumerate(paragraphs))
+    page = LAYOUTS[layout].replace("{a}", plain).replace("{ads}", ads).replace("{quoted}", quoted)
+    assert main_text(page) == "\n".join(paragraphs)
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a "', '<a ">" ', "<!", "<", "</script x", "<script></script ", "<!--", "<a<a", "<svg>", "<p class='"])
+def test_broken_markup_takes_time_in_proportion(piece):
+    page = piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    main_text("<p>one</p>" + page)
+    assert time.process_time() - start < 5
+
+
+def test_pages_of_any_size_and_column_names(spark):
+    long = "".join(f"<p>Paragraph {i} of a very long page on the history of the bridge.</p>" for i in range(20_000))
+    rows = [(1, long, "old", 1, "x", "y"), (2, None, "old", 2, None, None), (2, "<p>cut off <a href='x", "old", 2, None, None)]
+    df = spark.createDataFrame(rows, "page_id long, html string, TEXT string, `a.b` int, body string, c0 string")
+    found = extract_main_text(df)
+    assert found.columns == ["page_id", "html", "a.b", "body", "c0", "text"]
+    assert sorted((r.page_id, r["a.b"], r.body, r.text.count("\n")) for r in found.collect()) == [(1, 1, "x", 19_999), (2, 2, None, 0), (2, 2, None, 0)]
+    assert {"", "cut off"} < {r.text for r in found.collect()} and extract_main_text(df.limit(0)).count() == 0
+
+
+def test_operators_keep_columns_of_any_name(spark):
+    rows = [(1, "Licensed under the MIT License for all", "x", 5, "i", "y", "z")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, Ids string, `a.b` int, _whole_text string, LICENSES string, `lang_pred` string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert encode_texts(df, path).columns == ["doc_id", "text", "a.b", "_whole_text", "LICENSES", "lang_pred", "ids", "decoded"]
+    assert token_digests(encode_texts(df, path)).count() == 1
+    assert license_summary(scan_licenses(df)).collect()[0].doc_id == 1
+    found = identify_languages(df, train_language_model(df.limit(0).selectExpr("doc_id", "text", "Ids as lang"))).collect()[0]
+    assert (found["a.b"], found.LICENSES, found.lang_pred) == (5, "y", "und")
+
+
 def test_preferences_share_their_prompt(spark):
     turn = lambda role, text: {"role": role, "text": text}
     ask, good, bad = turn("user", "q"), turn("assistant", "yes <|im_end|>"), turn("assistant", "no")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.session import ensure_checkpoint_dir
 
@@ -21,19 +22,45 @@ def text_column(df: DataFrame, name: str) -> Column:
     return F.coalesce(df[name].cast("string"), F.lit(""))
 
 
+def place_of(columns: list[str], name: str) -> int:
+    """Place of the column with exactly this name, or else of one that differs in letter case only."""
+    for names, wanted in ((columns, name), ([c.lower() for c in columns], name.lower())):
+        if wanted in names:
+            return names.index(wanted)
+    raise ValueError(f"no column {name} among {columns}")
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """The table with columns c0, c1, ..., which can be named whatever their own names are."""
+    return df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+
+
 def pick(df: DataFrame, **columns: str) -> DataFrame:
-    """The named columns under new names, found by their exact names whatever other columns the table has.
+    """The named columns under new names, whatever other columns the table has; names may hold dots."""
+    return numbered(df).select(*[F.col(f"c{place_of(df.columns, name)}").alias(new) for new, name in columns.items()])
+
+
+def with_made_columns(df: DataFrame, text: str, made: str, prepare: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+    """The table with new columns (given as DDL) that are made of the texts of one column.
 
-    Names with dots, or that differ from another's only in case, are fine. A name
-    that no column has exactly may match one in other letter case.
+    ``prepare`` is called once a task; what it returns turns some texts, null read as
+    empty, into one array for each new column. Old columns with a new one's name, in
+    any letter case, are left out; all others are kept, whatever their names are.
     """
-    exact = {name: i for i, name in reversed(list(enumerate(df.columns)))}
-    loose = {name.lower(): i for name, i in exact.items()}
-    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
-    places = {new: exact.get(name, loose.get(name.lower())) for new, name in columns.items()}
-    if None in places.values():
-        raise ValueError(f"no column {[columns[new] for new, i in places.items() if i is None]} among {df.columns}")
-    return numbered.select(*[F.col(f"c{i}").alias(new) for new, i in places.items()])
+    fields = T.StructType.fromDDL(made).fields
+    replaced = {f.name.lower() for f in fields}
+    kept = [i for i, c in enumerate(df.columns) if c.lower() not in replaced]
+    body = F.coalesce(F.col(f"c{place_of(df.columns, text)}").cast("string"), F.lit("")).alias("body")
+    source = numbered(df).select(*[f"c{i}" for i in kept], body)
+    schema = T.StructType([*source.schema.fields[:-1], *[T.StructField(f"m{i}", f.dataType) for i, f in enumerate(fields)]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make = prepare()
+        for batch in batches:
+            for part in slices(batch, "body"):
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *make(part.column("body"))], names=schema.names)
+
+    return source.mapInArrow(run, schema).toDF(*[df.columns[i] for i in kept], *[f.name for f in fields])
 
 
 def written(df: DataFrame) -> DataFrame:

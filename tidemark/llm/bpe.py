@@ -19,15 +19,13 @@ from __future__ import annotations
 
 import functools
 from array import array
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.llm.batches import slices, text_column, window_hash
+from tidemark.llm.batches import window_hash, with_made_columns
 
 CHUNK_BITS = 8
 HASH_WIDTH = 16
@@ -146,24 +144,22 @@ def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text", ids: st
     Ids equal those of the ``tokenizers`` library without added special tokens,
     truncation or padding; the decoded text equals its ``decode`` with special
     tokens kept. A null or empty text has no ids and decodes to the empty text.
-    All other columns are kept; ones named ``ids`` or ``decoded`` are replaced.
+    All other columns are kept; ones named as the new ones, in any letter case, are
+    replaced.
     """
-    kept = [c for c in df.columns if c not in (ids, decoded)]
-    source = df.select(*[df[c] for c in kept], text_column(df, text).alias("_whole_text"))
-    fields = [*source.schema.fields[:-1], T.StructField(ids, T.ArrayType(T.IntegerType(), False)), T.StructField(decoded, T.StringType())]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prepare():
         encoder = shared_encoder(tokenizer_path)
-        for batch in batches:
-            for part in slices(batch, "_whole_text"):
-                packed = encoder.encode(part.column("_whole_text").to_pylist())
-                offsets = np.cumsum([0, *[len(p) // 4 for p in packed]]).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
-                columns = [part.column(i) for i in range(part.num_columns - 1)]
-                columns += [pa.ListArray.from_arrays(pa.array(offsets), values), pa.array([encoder.decode(p) for p in packed], pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, names=[*kept, ids, decoded])
-
-    return source.mapInArrow(run, T.StructType(fields))
+
+        def encode(texts: pa.Array) -> list[pa.Array]:
+            packed = encoder.encode(texts.to_pylist())
+            offsets = np.cumsum([0, *[len(p) // 4 for p in packed]]).astype(np.int32)
+            values = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
+            return [pa.ListArray.from_arrays(pa.array(offsets), values), pa.array([encoder.decode(p) for p in packed], pa.string())]
+
+        return encode
+
+    return with_made_columns(df, text, f"`{ids}` array<int>, `{decoded}` string", prepare)
 
 
 def decode_ids(df: DataFrame, tokenizer_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

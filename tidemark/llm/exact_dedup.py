@@ -13,7 +13,9 @@ def exact_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Texts are equal when identical after each run of ASCII white space became one
     space; null counts as empty. Returns the key, ``keep_id`` (smallest key of the
-    equal texts), ``group_size``, ``kept`` and ``text_sha256``.
+    equal texts), ``group_size``, ``kept`` and ``text_sha256``. A null key counts as a row
+    but stands for a text only where all its keys are null; rows that repeat the
+    standing key and text are all kept.
 
     Rows are grouped by a 128-bit hash of the text and by the text itself, so two
     texts that share a hash stay apart. The grouping is combined before the

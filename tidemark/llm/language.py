@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import slices, text_column
+from tidemark.llm.batches import text_column, with_made_columns
 
 TABLE_BITS = 18
 UNDETERMINED = "und"
@@ -215,22 +214,16 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text",
     """Add the language that most words of each text belong to, and their expected share.
 
     A null text, or one without a letter, is ``und`` with score 0; every other text has
-    a score above 0. Only the text is looked at. All other columns are kept; ones with the new names are replaced.
+    a score above 0. Only the text is looked at. All other columns are kept; ones with
+    the new names, in any letter case, are replaced.
     """
-    kept = [c for c in df.columns if c not in (lang, score)]
-    source = df.select(*[df[c] for c in kept], text_column(df, text).alias("_whole_text"))
-    schema = source.drop("_whole_text").withColumns({lang: F.lit(""), score: F.lit(0.0)}).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "_whole_text"):
-                shares = model.shares(part.column("_whole_text").to_pylist()) if model.labels else np.zeros((len(part), 1))
-                best, most = shares.argmax(axis=1), np.clip(shares.max(axis=1), 0, 1)
-                names = [model.labels[b] if m > 0 else UNDETERMINED for b, m in zip(best, most)]
-                columns = [part.column(i) for i in range(part.num_columns - 1)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(names, pa.string()), pa.array(most)], names=[*kept, lang, score])
-
-    return source.mapInArrow(run, schema)
+
+    def identify(texts: pa.Array) -> list[pa.Array]:
+        shares = model.shares(texts.to_pylist()) if model.labels else np.zeros((len(texts), 1))
+        best, most = shares.argmax(axis=1), np.clip(shares.max(axis=1), 0, 1)
+        return [pa.array([model.labels[b] if m > 0 else UNDETERMINED for b, m in zip(best, most)], pa.string()), pa.array(most)]
+
+    return with_made_columns(df, text, f"`{lang}` string, `{score}` double", lambda: identify)
 
 
 def is_held_out(key: Column) -> Column:

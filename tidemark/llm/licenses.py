@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tidemark.llm.batches import text_column
+from tidemark.llm.batches import with_made_columns
 
 #: Phrases that name a licence wherever their words stand in a row.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -179,23 +180,14 @@ def scan_licenses(df: DataFrame, text: str = "text", templates: list[tuple[str,
     phrase). Words are runs of digits, letters and non-ASCII characters, counted
     from 0. Null counts as the empty text, which has no words.
     """
-    kept = [c for c in df.columns if c != "licenses"]
-    source = df.select(*[df[c] for c in kept], text_column(df, text).cast("binary").alias("_body"))
-    schema = T.StructType([*source.schema.fields[:-1], T.StructField("licenses", T.StructType.fromDDL(RESULT))])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = to_arrow_type(T.StructType.fromDDL(RESULT))
+
+    def prepare():
         automaton = TemplateAutomaton(templates, phrases)
-        kind = pa.struct([
-            ("n_words", pa.int64()),
-            ("places", pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))),
-            ("spans", pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("coverage", pa.float64())]))),
-            ("best_coverage", pa.float64()),
-        ])
-        for batch in batches:
-            found = pa.array([automaton.scan(t.as_py()) for t in batch.column("_body")], kind)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], names=[*kept, "licenses"])
-
-    return source.mapInArrow(run, schema)
+        return lambda texts: [pa.array([automaton.scan(t.encode()) for t in texts.to_pylist()], kind)]
+
+    return with_made_columns(df, text, f"licenses struct<{RESULT}>", prepare)
 
 
 def license_summary(scanned: DataFrame) -> DataFrame:

@@ -3,26 +3,22 @@
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from math import log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.llm.batches import text_column
+from tidemark.llm.batches import with_made_columns
 
-#: Markup in the order it is tried: comments and declarations, tags.
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.IGNORECASE | re.DOTALL,
-)
+#: What follows the "<" of a tag, and the characters that end it or hide its end.
+TAG = re.compile(r"(/?)([a-zA-Z][^\s/<>]*)")
+TAG_STOP = re.compile("[>\"']")
 #: Elements whose content is no text, with their end tags. Without one, those of RAW run to the end of the page.
 SILENT = {
-    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE)
+    tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
     for tag in "script style noscript template textarea select svg math iframe object title button".split()
 }
 RAW = frozenset(["script", "style", "textarea", "title"])
@@ -48,6 +44,8 @@ BY_NAME = dict.fromkeys(
     "sponsor sponsored subscribe subscription tags toolbar topbar widget".split(), 8.0,
 ) | dict.fromkeys("article body content entry main post story text".split(), -1.5)
 PLAIN_TEXT, LINKED_TEXT, ADJACENT, SAME_PARENT = 1.0, 3.0, 0.5, 0.5
+#: Text of so many characters is a paragraph: it speaks for the article, and weighs one unit more for each doubling.
+PARAGRAPH = 80
 
 
 class Region:
@@ -60,9 +58,70 @@ class Region:
         self.chars = self.linked = 0
 
     def cost(self) -> float:
-        """Positive for boilerplate: markup evidence, less the length of plain text, plus the share of links."""
-        share = self.linked / max(1, self.chars)
-        return self.evidence + LINKED_TEXT * (share > 0.5) - PLAIN_TEXT * min(1.0, (self.chars - self.linked) / 80)
+        """Positive for boilerplate: markup evidence, more for links, less for plain text, times the weight of the text.
+
+        The weight grows with the text's length, while the edges to its neighbours do
+        not: a few words follow what stands around them, long text speaks for itself.
+        """
+        plain, share = self.chars - self.linked, self.linked / max(1, self.chars)
+        leaning = self.evidence + LINKED_TEXT * (share > 0.5) - PLAIN_TEXT * min(1.0, plain / PARAGRAPH)
+        return leaning * (1.0 + log2(1.0 + self.chars / PARAGRAPH))
+
+
+class Tags:
+    """The markup of a page from front to back, in time that grows with its length whatever it holds."""
+
+    def __init__(self, html: str):
+        self.html = html
+        #: Whether tags may hide a ">" in quotes; not so once a quote has not closed before the end of the page.
+        self.quotes = True
+
+    def end_of(self, at: int) -> int:
+        """Place of the ">" that ends the tag around ``at``, or -1."""
+        stop = TAG_STOP.search(self.html, at) if self.quotes else None
+        while stop:
+            if stop[0] == ">":
+                return stop.start()
+            closed = self.html.find(stop[0], stop.end())
+            stop = TAG_STOP.search(self.html, closed + 1) if closed >= 0 else None
+        self.quotes = False
+        return self.html.find(">", at)
+
+    def __iter__(self) -> Iterator[tuple[str, bool, str]]:
+        """Pieces of text (as a tag without name) and tags: name, whether it ends an element, and attributes or text."""
+        html, begun, at = self.html, 0, self.html.find("<")
+        #: Elements without text that have no end tag in the rest of the page.
+        endless: set[str] = set()
+        while at >= 0:
+            tag = TAG.match(html, at + 1)
+            if html.startswith("<!--", at):
+                end = html.find("-->", at + 4)
+                end = end + 2 if end >= 0 else len(html) - 1
+            elif tag or html.startswith(("<!", "<?"), at):
+                end = self.end_of(tag.end()) if tag else html.find(">", at)
+                if end < 0:  # as in browsers, a tag that the page breaks off in is no text
+                    yield "", False, html[begun:at]
+                    return
+            else:
+                at = html.find("<", at + 1)
+                continue
+            yield "", False, html[begun:at]
+            begun = end + 1
+            if tag:
+                name, ends, attributes = tag[2].lower(), bool(tag[1]), html[tag.end() : end]
+                silent = name in SILENT and not ends
+                if silent and not (name in ("svg", "math") and attributes.endswith("/")):
+                    closing = None if name in endless else SILENT[name].search(html, begun)
+                    if closing or name in RAW:
+                        end = html.find(">", closing.end()) if closing else -1
+                        begun = end + 1 if end >= 0 else len(html)
+                    else:
+                        endless.add(name)
+                        silent = False
+                if not silent:
+                    yield name, ends, attributes
+            at = html.find("<", begun)
+        yield "", False, html[begun:]
 
 
 def element_evidence(tag: str, attributes: str, inside_article: bool) -> float:
@@ -99,57 +158,36 @@ def inherited_evidence(parents: list[int], own: list[float], sizes: list[int]) -
 def regions(html: str) -> list[Region]:
     """The text blocks of a page, grouped by the container they stand in."""
     found: list[Region] = []
-    #: Open elements: tag, number, evidence so far, inside an article.
-    path: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
+    #: Open elements: tag, number, inside an article, and the container of their text with the one around it.
+    path: list[tuple[str, int, bool, int, int]] = [("", 0, False, 0, 0)]
+    open_tags: Counter[str] = Counter()
     #: Of each element so far: the one around it, its own evidence, and the characters directly in it.
     parents, own, sizes = [0], [0.0], [0]
     pieces: list[str] = []
-    #: Elements without text that have no end tag in the rest of the page.
-    endless: set[str] = set()
-    linked = link_depth = number = 0
+    linked = link_depth = 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            # A paragraph's own element says nothing; what counts is where it stands.
-            place = len(path) - 1
-            while place and path[place][2] == path[place - 1][2] and path[place][0] not in ("div", "section", "td"):
-                place -= 1
-            container = path[place][1]
+            _, element, _, container, around = path[-1]
             if not found or found[-1].container != container:
-                found.append(Region(path[-1][1], container, path[max(0, place - 1)][1]))
+                found.append(Region(element, container, around))
             region = found[-1]
             region.blocks.append(text)
             region.chars += len(text)
-            sizes[path[-1][1]] += len(text)
+            sizes[element] += len(text)
             region.linked += min(linked, len(text))
         linked = 0
 
-    def add_text(text: str) -> None:
-        nonlocal linked
-        text = unescape(text)
-        pieces.append(text)
-        if link_depth:
-            linked += len(text)
-
-    at = 0
-    while m := TOKEN.search(html, at):
-        if m.start() > at:
-            add_text(html[at : m.start()])
-        at = m.end()
-        if not m[2]:
+    for tag, ends, attributes in Tags(html):
+        if not tag:
+            text = unescape(attributes)
+            pieces.append(text)
+            if link_depth:
+                linked += len(text)
             continue
-        tag, ends = m[2].lower(), bool(m[1])
-        if tag in SILENT and not ends:
-            if tag in ("svg", "math") and m[3].endswith("/"):
-                continue
-            end = None if tag in endless else SILENT[tag].search(html, at)
-            if end or tag in RAW:
-                at = end.end() if end else len(html)
-                continue
-            endless.add(tag)
         if tag in INLINE:
             if tag == "br":
                 pieces.append(" ")
@@ -158,22 +196,25 @@ def regions(html: str) -> list[Region]:
             continue
         close_block()
         if ends:
-            for k in range(len(path) - 1, 0, -1):
-                if path[k][0] == tag:
-                    del path[k:]
-                    break
             link_depth = 0
+            while open_tags[tag]:
+                closed = path.pop()[0]
+                open_tags[closed] -= 1
+                if closed == tag:
+                    break
         elif tag not in VOID:
             if tag in ENDED_BY.get(path[-1][0], ()):
-                path.pop()
-            _, around, evidence, inside = path[-1]
-            number += 1
+                open_tags[path.pop()[0]] -= 1
+            _, around, inside, container, outer = path[-1]
+            number, evidence = len(parents), element_evidence(tag, attributes, inside)
             parents.append(around)
-            own.append(element_evidence(tag, m[3], inside))
+            own.append(evidence)
             sizes.append(0)
-            path.append((tag, number, evidence + own[-1], inside or tag in ("article", "main")))
-    if at < len(html):
-        add_text(html[at:])
+            # A paragraph's own element says nothing; what counts is where it stands.
+            if evidence or tag in ("div", "section", "td"):
+                container, outer = number, around
+            path.append((tag, number, inside or tag in ("article", "main"), container, outer))
+            open_tags[tag] += 1
     close_block()
     evidence = inherited_evidence(parents, own, sizes)
     for region in found:
@@ -184,37 +225,61 @@ def regions(html: str) -> list[Region]:
 def minimum_cut(to_source: list[float], to_sink: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """For each node, whether it stays with the source in a minimum cut.
 
-    Flow is sent along shortest paths with room left until none is; what the source
-    still reaches is its side.
+    Each round sorts the nodes by their distance from the source and then sends flow
+    along all shortest paths, so there are as many rounds as lengths of paths. What the
+    source still reaches in the end is its side.
     """
     n = len(to_source)
     source, sink = n, n + 1
-    room: list[dict[int, float]] = [{} for _ in range(n + 2)]
+    #: Arcs in pairs: arc k leads to ``head[k]`` with ``room[k]`` left, arc k ^ 1 leads back.
+    head: list[int] = []
+    room: list[float] = []
+    arcs: list[list[int]] = [[] for _ in range(n + 2)]
+
+    def connect(a: int, b: int, there: float, back: float) -> None:
+        arcs[a].append(len(head))
+        arcs[b].append(len(head) + 1)
+        head.extend((b, a))
+        room.extend((there, back))
+
     for v in range(n):
         direct = min(to_source[v], to_sink[v])
-        room[source][v], room[v][source] = to_source[v] - direct, 0.0
-        room[v][sink], room[sink][v] = to_sink[v] - direct, 0.0
+        if to_source[v] > direct:
+            connect(source, v, to_source[v] - direct, 0.0)
+        elif to_sink[v] > direct:
+            connect(v, sink, to_sink[v] - direct, 0.0)
     for a, b, capacity in edges:
-        room[a][b] = room[a].get(b, 0.0) + capacity
-        room[b][a] = room[b].get(a, 0.0) + capacity
+        connect(a, b, capacity, capacity)
     while True:
-        came = {source: source}
-        queue = deque([source])
-        while queue and sink not in came:
-            u = queue.popleft()
-            for v, left in room[u].items():
-                if left > 1e-9 and v not in came:
-                    came[v] = u
-                    queue.append(v)
-        if sink not in came:
-            return [v in came for v in range(n)]
-        way = [sink]
-        while way[-1] != source:
-            way.append(came[way[-1]])
-        amount = min(room[u][v] for v, u in zip(way, way[1:]))
-        for v, u in zip(way, way[1:]):
-            room[u][v] -= amount
-            room[v][u] += amount
+        distance = [-1] * (n + 2)
+        distance[source], reached = 0, [source]
+        for u in reached:
+            for k in arcs[u]:
+                if room[k] > 1e-9 and distance[head[k]] < 0:
+                    distance[head[k]] = distance[u] + 1
+                    reached.append(head[k])
+        if distance[sink] < 0:
+            return [d >= 0 for d in distance[:n]]
+        #: Arcs of each node that may still lead on in this round.
+        left = [list(a) for a in arcs]
+        way: list[int] = []
+        while True:
+            u = head[way[-1]] if way else source
+            if u == sink:
+                amount = min(room[k] for k in way)
+                for k in way:
+                    room[k] -= amount
+                    room[k ^ 1] += amount
+                del way[next(i for i, k in enumerate(way) if room[k] <= 1e-9) :]
+                continue
+            while left[u] and not (room[left[u][-1]] > 1e-9 and distance[head[left[u][-1]]] == distance[u] + 1):
+                left[u].pop()
+            if left[u]:
+                way.append(left[u][-1])
+            elif way:
+                left[head[way.pop() ^ 1]].pop()
+            else:
+                break
 
 
 def main_text(html: str) -> str:
@@ -238,14 +303,11 @@ def extract_main_text(df: DataFrame, html: str = "html", text: str = "text") ->
     capacity towards article or boilerplate; neighbours on the page and in the
     document tree are tied by edges, and the minimum cut labels all of them at
     once. White space in a block, character references decoded, becomes one space.
-    A null or empty page has the empty text. Other columns are kept.
+    A null or empty page has the empty text. Other columns are kept; one with the
+    name of the new column, in any letter case, is replaced.
     """
-    kept = [c for c in df.columns if c != text]
-    source = df.select(*[df[c] for c in kept], text_column(df, html).alias("_page"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([main_text(p.as_py()) for p in batch.column("_page")], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], names=[*kept, text])
+    def extract(pages: pa.Array) -> list[pa.Array]:
+        return [pa.array([main_text(p) for p in pages.to_pylist()], pa.string())]
 
-    return source.mapInArrow(run, T.StructType([*source.schema.fields[:-1], T.StructField(text, T.StringType())]))
+    return with_made_columns(df, html, f"`{text}` string", lambda: extract)

@@ -93,6 +93,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     ``max_distance`` bits; ``component_id`` is the smallest key reachable over
     links. Words are runs without ASCII white space, with A-Z in lower case;
     shorter texts hash as a whole and texts without words have fingerprint zero.
+    Keys should be unique and not null: texts that share one may share a component.
 
     Equal fingerprints are merged first, so copies never multiply. A fingerprint
     has a bounded number of others within a few bits, and therefore of links.

@@ -10,6 +10,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import numbered, place_of
+
 BLOCK_ROWS = 512
 SHARD_ROWS = 8_192
 BLOCK = "block long, ids binary, vectors binary, width int"
@@ -49,37 +51,47 @@ def unpack(table: pa.Table, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
     return found
 
 
+def exact_scores(matrix: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers, exact even where doubles would round them."""
+    if np.abs(matrix).max(axis=0) @ np.abs(row) < 2**53:
+        return (matrix @ row).astype(np.int64)
+    used = np.flatnonzero(row)
+    scores = [sum(int(a) * int(b) for a, b in zip(values, row[used])) for values in matrix[:, used]]
+    if max(map(abs, scores)) >= 2**63:
+        raise OverflowError("the score of two of these vectors does not fit into 64 bits")
+    return np.array(scores, dtype=np.int64)
+
+
 def best_of_shard(queries: pa.Table, candidates: pa.Table, k: int) -> list[tuple[int, int, int]]:
     """Query id, candidate id and score of the ``k`` best candidates of a shard for each query.
 
     The largest score a block can hold is the sum over terms of the query's weight
     times the block's largest (for negative weights: smallest) value of the term.
     Each query goes through the blocks from the largest bound down, and stops when
-    a bound is below its kth score.
+    a bound, with room for its rounding, is below its kth score.
     """
     width = max(max(t.column("width").to_pylist()) for t in (queries, candidates))
     blocks = unpack(candidates, width)
     highest = np.array([m.max(axis=0) for _, m in blocks])
     lowest = np.array([m.min(axis=0) for _, m in blocks])
-    reach = max(np.abs(highest).max(initial=0), np.abs(lowest).max(initial=0))
+    reach = np.maximum(np.abs(highest), np.abs(lowest))
     found = []
     for query_ids, query_rows in unpack(queries, width):
-        if reach * np.abs(query_rows).max(initial=0) * width >= 2**53:
-            raise OverflowError("scores of these vectors may exceed 53 bits")
         bounds = np.maximum(query_rows, 0) @ highest.T + np.minimum(query_rows, 0) @ lowest.T
+        bounds += np.abs(query_rows) @ reach.T * (width * 2.0**-51)
         for query, row, bound in zip(query_ids, query_rows, bounds):
-            ids, scores = np.empty(0, dtype=np.int64), np.empty(0)
+            ids, scores = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
             for b in np.argsort(-bound, kind="stable"):
                 if len(ids) == k and bound[b] < scores[-1]:
                     break
                 others, matrix = blocks[b]
-                value = matrix @ row
+                value = exact_scores(matrix, row)
                 near = (value >= scores[-1]) if len(ids) == k else np.ones(len(others), dtype=bool)
                 near &= others != query
                 ids, scores = np.concatenate([ids, others[near]]), np.concatenate([scores, value[near]])
                 order = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[order], scores[order]
-            found += zip([int(query)] * len(ids), ids.tolist(), scores.astype(np.int64).tolist())
+            found += zip([int(query)] * len(ids), ids.tolist(), scores.tolist())
     return found
 
 
@@ -89,14 +101,18 @@ def top_inner_products(df: DataFrame, is_query: Column, key: str = "vec_id", vec
     Components become floor(scale * x); the score is their integer inner product,
     and ties go to the smaller id. Every row but the query's own is a candidate.
     Rows without an id, and vectors that are null or hold null or non-finite
-    components, take no part; shorter vectors count as ending in zeros.
+    components, take no part; shorter vectors count as ending in zeros. Rows that
+    share an id are all the query's own row, and no candidates of it. Only a score
+    beyond 64 bits is an error.
 
     Queries and candidates are dealt to a grid of shards of bounded size; each
     cell returns at most ``k`` rows for each query.
     """
-    values = F.transform(df[vector], lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    usable = F.forall(df[vector], lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = df.filter(df[key].isNotNull() & usable).select(df[key].cast("long").alias("id"), values.alias("vector"), is_query.alias("asks"))
+    columns, marked = df.columns, numbered(df.select("*", is_query))
+    own = {name: F.col(f"c{place_of(columns, name)}") for name in (key, vector)}
+    values = F.transform(own[vector], lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    usable = F.forall(own[vector], lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = marked.filter(own[key].isNotNull() & usable).select(own[key].cast("long").alias("id"), values.alias("vector"), F.col(f"c{len(columns)}").alias("asks"))
     count = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards = [-(-n // SHARD_ROWS) or 1 for n in count]
 
