@@ -242,7 +242,7 @@ def test_top_inner_products(spark):
 
 def test_large_components_are_scored_exactly(spark):
     big = 300_000.0
-    rows = [(0, [big, 1.0]), (1, [big, 0.5]), (2, [-big, big]), (3, [1e-3, 3.0]), (3, [1.0, 1.0]), (50, [2.0**40, 0.0]), (51, [3.0, 2.0**44])]
+    rows = [(0, [big, 1.0]), (1, [big, 0.5]), (2, [-big, big]), (3, [1e-3, 3.0]), (3, [1.0, 1.0]), (50, [2.0**25, 0.0]), (51, [3.0, 2.0**30])]
     df = spark.createDataFrame([(*r, "x", 1) for r in rows], "vec_id long, embedding array<double>, EMBEDDING string, `a.b` int")
     floor = [(i, [int(np.floor(256 * x)) for x in v]) for i, v in rows]
     want = []

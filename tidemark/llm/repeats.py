@@ -186,8 +186,6 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
         shard = Shard(table, length)
         return shard.ranges(shard.repeated())
 
-    if crowded:
-        cut = written(cut)
     found = cut.groupBy("shard").applyInArrow(search, RANGES)
     if crowded:
         found = found.unionByName(repeats_across_shards(cut.filter("crowded"), length, crowded // shard_bytes + 1))
