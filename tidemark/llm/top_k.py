@@ -85,9 +85,12 @@ def best_of_shard(queries: pa.Table, candidates: pa.Table, k: int) -> list[tuple
                 if len(ids) == k and bound[b] < scores[-1]:
                     break
                 others, matrix = blocks[b]
+                if query in others:
+                    others, matrix = others[others != query], matrix[others != query]
+                if not len(others):
+                    continue
                 value = exact_scores(matrix, row)
                 near = (value >= scores[-1]) if len(ids) == k else np.ones(len(others), dtype=bool)
-                near &= others != query
                 ids, scores = np.concatenate([ids, others[near]]), np.concatenate([scores, value[near]])
                 order = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[order], scores[order]
