@@ -6,14 +6,16 @@ site exports (one folder per series, newest day first).
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
 
 from tidemark.operators.exports import clean_exports
-from tidemark.sources.exports import read_series_lines, scan_export_root
+from tidemark.sources.exports import ExportRoot, read_records, read_series_lines, scan_export_root
 from tidemark.sources.tables import read_saved, save_table
 
 HEADER = '"Date","Price","Open","High","Low","Vol.","Change %"\n'
@@ -36,6 +38,10 @@ FILES = {
     "Marked/in quotes.csv": '"\ufeffDate","Price"\n"01/09/2024","5.00"\n',
     "Narrow/large.csv": '"Date","Price"\n' + "".join(f'"01/{d:02d}/2024","{d}.00"\n' for d in range(1, 29)) * 40,
     "Narrow/wide.csv": HEADER + '"02/05/2024","7.00","1.00","8.00","1.00","1K","5,0\n""x"""\n',
+    "_Silver/a.csv": '"Date","Price"\n"01/09/2024","5.00"\n',
+    ".Tin/_b.csv": '"Date","Price"\r\n"01/09/2024","6.00"\r\n\r\n"01/10/2024","7.00"',
+    "Iron %20+/_x.csv": '"Date","Price"\n"01/09/2024","8.00"\n',
+    "Iron %20+/.y.CSV": '"Date","Price"\n"01/09/2024","9.00"\n',
     "top.csv": HEADER + '"01/09/2024","5.00","5.00","5.00","5.00","1K","0.00%"\n',
 }
 
@@ -74,10 +80,38 @@ def test_every_file_keeps_all_its_columns(spark, export_root):
 
 def test_lines_of_series_folders(spark, export_root):
     rows = read_series_lines(spark, export_root).collect()
-    assert {r.series for r in rows} == {"Gold", "US 5% Corn+", "Narrow", "Marked"}
+    assert {r.series for r in rows} == {"Gold", "US 5% Corn+", "Narrow", "Marked", "_Silver", ".Tin", "Iron %20+"}
+    hidden = {(r.series, r.file_name, r.position, r.price) for r in rows if r.series in ("_Silver", ".Tin", "Iron %20+")}
+    assert hidden == {
+        ("_Silver", "a.csv", 1, "5.00"), (".Tin", "_b.csv", 1, "6.00"), (".Tin", "_b.csv", 2, "7.00"),
+        ("Iron %20+", "_x.csv", 1, "8.00"), ("Iron %20+", ".y.CSV", 1, "9.00"),
+    }
     assert [(r.position, r.trade_date, r.price) for r in rows if r.series == "Marked"] == [(1, "01/09/2024", "5.00")]
 
 
+@pytest.mark.parametrize("part_chars", [1, 40, 1 << 20])
+def test_a_file_is_read_by_ranges_that_begin_inside_cells(spark, part_chars):
+    rng = random.Random(part_chars)
+    texts = ["", "a", 'say "x"', "two\nlines", "\n\n", "comma, here", '"\n"', "long " * 40, "cr\r\nlf", "é"]
+    rows = [[rng.choice(texts) for _ in range(3)] for _ in range(300)]
+    root = tempfile.mkdtemp(prefix="exports-")
+    for name, end in (("a.csv", "\n"), ("_b.csv", "\r\n")):
+        os.makedirs(f"{root}/Gold", exist_ok=True)
+        with open(f"{root}/Gold/{name}", "w", encoding="utf-8", newline="") as out:
+            csv.writer(out, quoting=csv.QUOTE_ALL, lineterminator=end).writerows([["Date", "over\ntwo", "Price"], *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes"), spark.conf.get("spark.sql.files.openCostInBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        found = read_records(ExportRoot(spark, root), most_chars=part_chars).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before[0])
+        spark.conf.set("spark.sql.files.openCostInBytes", before[1])
+    for name in ("a.csv", "_b.csv"):
+        got = sorted((r.record, r.cells) for r in found if r.path.endswith(f"/{name}"))
+        assert got == list(enumerate([["Date", "over\ntwo", "Price"], *rows]))
+
+
 def test_cleaned_rows(spark, export_root):
     lines, files = scan_export_root(spark, export_root)
     rows = {(r["series"], r["trade_date"]): r for r in clean_exports(lines, files).collect()}

@@ -8,21 +8,28 @@ data line, producing the two tables the cleaning operators take
 * lines: ``file_id, line_no, folder, file_name, trade_date, price, open,
   high, low, volume, change_pct``, every cell as text.
 
-Files are listed with the ``binaryFile`` source without reading their bytes.
-Each CSV file is read once, as a whole, and parsed by its own header, whatever
-columns other files have; so cells may hold commas, quotes and line breaks, and
-line numbers are those of the file. Nothing about the files comes to the driver.
+Files are listed with the ``binaryFile`` source without reading their bytes. CSV
+files are read by ranges, so one large file keeps many tasks busy. A range may
+begin inside a quoted cell: quotes are counted first, which tells for every part
+of a file whether it does and which line it begins with. Each file is then parsed by
+its own header, whatever columns other files have, and cells may hold commas,
+quotes and line breaks. Lines end with a line feed, with or without a carriage
+return, and quotes stand as in RFC 4180: around a cell, doubled inside it. A
+byte-order mark at the start of a file is no part of its header.
+
+Spark passes over names that begin with ``_`` or ``.``. Such files and folders are
+read through links of a view file system, which gives them other names.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import uuid
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.exports import BOM
@@ -38,8 +45,8 @@ EXPORT_COLUMNS = {
     "Change %": "change_pct",
 }
 LINE_FIELDS = ("trade_date", "price", "open", "high", "low", "volume", "change_pct")
-PARSED = "path string, line_no int, header array<string>, " + ", ".join(f"{f} string" for f in LINE_FIELDS)
-LINES_AT_ONCE = 10_000
+# About how much text is handed on at once.
+PART_CHARS = 1 << 20
 
 
 def _qualified_root(spark: SparkSession, root: str) -> str:
@@ -54,23 +61,63 @@ def _qualified_root(spark: SparkSession, root: str) -> str:
     raise ValueError(f"the export root {root} is a file")
 
 
-def list_export_files(spark: SparkSession, root: str) -> DataFrame:
+def _passed_over(name: str) -> bool:
+    """Whether Spark's file sources leave out a file or folder because of its name."""
+    return name.startswith(".") or name.startswith("_") and "=" not in name and not name.startswith(("_metadata", "_common_metadata"))
+
+
+class ExportRoot:
+    """All files below a folder, for Spark's file sources, whatever their names are.
+
+    ``paths`` and ``options`` go to a reader. Only the names that Spark passes over come
+    to the driver; each gets a link in a view file system that exists for this reader.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, _qualified_root(spark, root)
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        files = hadoop.Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found, level = [], "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in self.root)
+        while True:
+            found += [s.getPath() for s in files.globStatus(hadoop.Path(f"{level}/[_.]*"))]
+            level += "/*"
+            if not len(files.globStatus(hadoop.Path(level))):
+                break
+        view = f"exports-{uuid.uuid4().hex}"
+        self.names, self.options = {}, {}
+        for number, path in enumerate(p for p in found if _passed_over(p.getName())):
+            link = f"/{number}{'.csv' if path.getName().lower().endswith('.csv') else ''}"
+            self.names[f"viewfs://{view}{link}"] = path.toString()
+            self.options[f"fs.viewfs.mounttable.{view}.link.{link}"] = path.toUri().toString()
+        self.paths = [self.root, *self.names]
+
+    def path_of(self, found: Column) -> Column:
+        """The path below the root of a file that a reader found."""
+        if not self.names:
+            return found
+        links = F.create_map(*[F.lit(x) for pair in self.names.items() for x in pair])
+        link = F.regexp_extract(found, r"^viewfs://exports-[0-9a-f]{32}/[^/]*", 0)
+        known = F.try_element_at(links, link)
+        return F.when(known.isNotNull(), F.concat(known, F.substring(found, F.length(link) + 1, F.lit(1 << 30)))).otherwise(found)
+
+
+def list_export_files(spark: SparkSession, root: str | ExportRoot) -> DataFrame:
     """Every file under ``root``: ``file_id, folder, file_name, path, size_bytes, modified_at``.
 
     ``folder`` is the file's directory relative to the root (``""`` at the
     root), ``path`` the absolute path.
     """
-    qualified = _qualified_root(spark, root)
+    place = root if isinstance(root, ExportRoot) else ExportRoot(spark, root)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(qualified)
-        .select("path", "length", "modificationTime")
+        .options(**place.options)
+        .load(place.paths)
+        .select(place.path_of(F.col("path")).alias("path"), "length", "modificationTime")
     )
-    prefix = F.lit(qualified + "/")
-    rel = F.substring(F.col("path"), len(qualified) + 2, 1 << 30)
+    rel = F.substring(F.col("path"), len(place.root) + 2, 1 << 30)
     parts = F.split(rel, "/")
-    return listing.where(F.col("path").startswith(prefix)).select(
+    return listing.select(
         F.xxhash64("path").alias("file_id"),
         F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/").alias("folder"),
         F.element_at(parts, -1).alias("file_name"),
@@ -80,20 +127,108 @@ def list_export_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def scan_export_root(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Return ``(lines, files)`` for an export root (see the module docstring)."""
-    listing = list_export_files(spark, root)
+def _in_parts(rows: Iterator[pa.RecordBatch], most_chars: int) -> Iterator[tuple[str, int, int, list[str]]]:
+    """The lines of each range of a file in parts of about ``most_chars``: path, start of the range, number of the part, lines."""
+    here, number, lines, size = None, 0, [], 0
+    for batch in rows:
+        for path, start, line in zip(*[batch.column(c).to_pylist() for c in ("path", "start", "value")], strict=True):
+            if here != (path, start) or size >= most_chars:
+                if lines:
+                    yield *here, number, lines
+                number = number + 1 if here == (path, start) else 0
+                here, lines, size = (path, start), [], 0
+            lines.append(line)
+            size += len(line) + 1
+    if lines:
+        yield *here, number, lines
+
+
+def _begins(lines: list[str], inside: bool) -> tuple[list[int], bool]:
+    """Places of the lines that begin a record, if the first one stands inside a cell or not, and whether the next one does."""
+    found = []
+    for place, line in enumerate(lines):
+        if not inside and line not in ("", "\r", BOM):
+            found.append(place)
+        inside ^= line.count('"') % 2 == 1
+    return found, inside
+
+
+def _cells(text: str) -> list[list[str]]:
+    return [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+
+
+def read_records(place: ExportRoot, most_chars: int = PART_CHARS) -> DataFrame:
+    """``path, record, cells`` of every record of the CSV files below a root; record 0 is the header.
+
+    The files are read twice: once to count quotes and records by part, once to parse.
+    A record that reaches over the end of a part is put together from its pieces.
+    """
+    reader = place.spark.read.options(**place.options, lineSep="\n", recursiveFileLookup="true", pathGlobFilter="*.[cC][sS][vV]")
     # This column escapes special characters, unlike the listing's; a plus sign stands for itself.
     escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    texts = (
-        spark.read.text(_qualified_root(spark, root), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-        .select(F.url_decode(escaped).alias("path"), "value")
-    )
-    parsed = texts.mapInArrow(parse_files, PARSED)
-    headers = parsed.where("line_no = 0").select("path", "header")
+    lines = reader.text(place.paths).select(place.path_of(F.url_decode(escaped)).alias("path"), F.col("_metadata.file_block_start").alias("start"), "value")
+
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, start, part, text in _in_parts(rows, most_chars):
+            outside, turned = _begins(text, False)
+            row = {"path": path, "start": start, "part": part, "turned": int(turned), "outside": len(outside), "inside": len(_begins(text, True)[0])}
+            yield pa.RecordBatch.from_pylist([row])
+
+    def text_parts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, start, part, text in _in_parts(rows, most_chars):
+            yield pa.RecordBatch.from_pylist([{"path": path, "start": start, "part": part, "text": "\n".join(text)}])
+
+    earlier = Window.partitionBy("path").orderBy("start", "part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = lines.mapInArrow(count, "path string, start long, part long, turned long, outside long, inside long")
+    counts = counts.withColumn("within", F.coalesce(F.sum("turned").over(earlier), F.lit(0)) % 2 == 1)
+    begun = F.when(F.col("within"), F.col("inside")).otherwise(F.col("outside"))
+    places = counts.withColumn("begun", begun).select("path", "start", "part", "within", F.coalesce(F.sum("begun").over(earlier), F.lit(0)).alias("first"))
+
+    schema = pa.schema([("path", pa.string()), ("record", pa.int64()), ("cells", pa.list_(pa.string())), ("start", pa.int64()), ("part", pa.int64()), ("piece", pa.string())])
+
+    def parse(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in rows:
+            for row in batch.to_pylist():
+                text = row["text"].split("\n")
+                begins, open_end = _begins(text, row["within"])
+                whole = text[begins[0] : begins[-1] if open_end else None] if begins else []
+                pieces = [(row["first"] - 1, text[: begins[0] if begins else None])] if row["within"] else []
+                if open_end and begins:
+                    pieces.append((row["first"] + len(begins) - 1, text[begins[-1] :]))
+                key = {k: row[k] for k in ("path", "start", "part")}
+                found = [{"path": row["path"], "record": row["first"] + i, "cells": r} for i, r in enumerate(_cells("\n".join(whole).removeprefix(BOM)))]
+                found += [key | {"record": number, "piece": "\n".join(lines)} for number, lines in pieces]
+                yield pa.RecordBatch.from_pylist(found, schema)
+
+    kind = "path string, record long, cells array<string>, start long, part long, piece string"
+    parsed = lines.mapInArrow(text_parts, "path string, start long, part long, text string").join(places, ["path", "start", "part"]).mapInArrow(parse, kind)
+    pieces = F.transform(F.array_sort(F.collect_list(F.struct("start", "part", "piece"))), lambda p: p["piece"])
+    broken = parsed.where("piece is not null").groupBy("path", "record").agg(F.array_join(pieces, "\n").alias("text"))
+
+    def join_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in rows:
+            cells = [_cells(t.removeprefix(BOM))[0] for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("record"), pa.array(cells, pa.list_(pa.string()))], names=["path", "record", "cells"])
+
+    return parsed.where("piece is null").select("path", "record", "cells").unionByName(broken.mapInArrow(join_up, "path string, record long, cells array<string>"))
+
+
+def scan_export_root(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Return ``(lines, files)`` for an export root (see the module docstring)."""
+    place = ExportRoot(spark, root)
+    listing, records = list_export_files(spark, place), read_records(place)
+    headers = records.where("record = 0").select("path", F.col("cells").alias("header"))
     files = listing.join(headers, "path", "left").select("file_id", "folder", "file_name", "header", "size_bytes", "modified_at")
-    places = listing.select("path", "file_id", "folder", "file_name")
-    lines = parsed.where("line_no > 0").join(places, "path").select("file_id", "line_no", "folder", "file_name", *LINE_FIELDS)
+    # A mark may also stand within the quotes of the first name.
+    names = F.transform("header", lambda name: F.regexp_replace(name, f"^{BOM}", ""))
+    cells = {field: F.nullif(F.get("cells", F.array_position("names", name).cast("int") - 1), F.lit("")) for name, field in EXPORT_COLUMNS.items()}
+    places = listing.select("path", "file_id", "folder", "file_name").join(headers.select("path", names.alias("names")), "path")
+    found = {field: F.when(F.array_contains("names", name), cells[field]) for name, field in EXPORT_COLUMNS.items()}
+    lines = records.where("record > 0").join(places, "path").select(
+        "file_id", F.col("record").cast("int").alias("line_no"), "folder", "file_name", *[c.alias(f) for f, c in found.items()]
+    )
     return lines, files
 
 
@@ -106,29 +241,3 @@ def read_series_lines(spark: SparkSession, root: str) -> DataFrame:
     lines, _ = scan_export_root(spark, root)
     of_series = lines.where((F.col("folder") != "") & ~F.col("folder").contains("/"))
     return of_series.select(F.col("folder").alias("series"), "file_name", F.col("line_no").alias("position"), *LINE_FIELDS)
-
-
-def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of whole CSV files: line 0 with the header, then each data line by that header."""
-    csv.field_size_limit(2**31 - 1)
-    for batch in batches:
-        for path, text in zip(batch.column("path").to_pylist(), batch.column("value").to_pylist(), strict=True):
-            body = (text or "").removeprefix(BOM)
-            records = (r for r in csv.reader(io.StringIO(body, newline="")) if r)
-            header = next(records, None)
-            if header is None:
-                continue
-            mark = BOM if body != text else ""
-            yield rows_of([{"path": path, "line_no": 0, "header": [mark + header[0], *header[1:]]}])
-            names = [header[0].removeprefix(BOM), *header[1:]]  # the mark may also stand within the first name's quotes
-            at = {field: names.index(name) for name, field in EXPORT_COLUMNS.items() if name in names}
-            numbered = enumerate(records, 1)
-            while part := list(islice(numbered, LINES_AT_ONCE)):
-                yield rows_of([
-                    {"path": path, "line_no": n} | {f: cells[i] or None for f, i in at.items() if i < len(cells)} for n, cells in part
-                ])
-
-
-def rows_of(rows: list[dict]) -> pa.RecordBatch:
-    kinds = {"line_no": pa.int32(), "header": pa.list_(pa.string())}
-    return pa.RecordBatch.from_pylist(rows, pa.schema([(n, kinds.get(n, pa.string())) for n in ("path", "line_no", "header", *LINE_FIELDS)]))
