@@ -131,33 +131,34 @@ def robust_scale(
     return _apply(df, params, keys, columns, fn)
 
 
-def _interp_levels(qs: Column, x: Column, hi: Column, lo: Column) -> Column:
-    """Average of the upward and downward piecewise-linear maps of x through (q_j, j/(L-1)).
+def quantile_positions(fitted: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Place of each value in [0, 1] among the quantiles of the finite fitted values, NaN for values that are not finite.
 
-    ``L`` is the length of the ascending array ``qs``; ``hi`` is the largest
-    index with ``q_j <= x`` and ``lo`` the smallest with ``q_j >= x``. At tied
-    quantile points the upward map takes the highest level and the downward
-    map the lowest.
+    Where quantiles are tied, it is the middle of their lowest and highest level.
     """
-    top = F.size(qs) - 1
-
-    def q(i: Column) -> Column:
-        return F.element_at(qs, i + 1)
-
-    def level(i: Column) -> Column:
-        return i.cast("double") / top.cast("double")
-
-    up = (
-        F.when(hi < 0, F.lit(0.0))
-        .when(hi >= top, F.lit(1.0))
-        .otherwise(level(hi) + (x - q(hi)) / (q(hi + 1) - q(hi)) * (level(hi + 1) - level(hi)))
-    )
-    down = (
-        F.when(lo <= 0, F.lit(0.0))
-        .when(lo > top, F.lit(1.0))
-        .otherwise(level(lo) - (q(lo) - x) / (q(lo) - q(lo - 1)) * (level(lo) - level(lo - 1)))
-    )
-    return (up + down) / 2
+    order = np.sort(fitted[np.isfinite(fitted)])
+    found = np.full(len(values), np.nan)
+    finite = np.isfinite(values)
+    if not len(order) or not finite.any():
+        return found
+    grid, top = order, min(QUANTILE_LEVELS, len(order)) - 1
+    if len(order) > QUANTILE_LEVELS:
+        at = np.arange(QUANTILE_LEVELS) * ((len(order) - 1) / top)
+        below = np.minimum(at.astype(np.int64), len(order) - 2)
+        grid = order[below] + (at - below) * (order[below + 1] - order[below])
+    if top == 0:
+        found[finite] = 0.0
+        return found
+    x = values[finite]
+    last, first = np.searchsorted(grid, x, "right") - 1, np.searchsorted(grid, x, "left")
+    low, high = np.clip(last, 0, top - 1), np.clip(first, 1, top)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        up = low + (x - grid[low]) / (grid[low + 1] - grid[low])
+        down = high - (grid[high] - x) / (grid[high] - grid[high - 1])
+    up = np.where(last < 0, 0.0, np.where(last >= top, top, up))
+    down = np.where(first <= 0, 0.0, np.where(first > top, top, down))
+    found[finite] = (up + down) / (2 * top)
+    return found
 
 
 def quantile_transform(
@@ -169,54 +170,51 @@ def quantile_transform(
 ) -> DataFrame:
     """Map each finite value to its uniform quantile position in [0, 1], per series.
 
-    Exact mode: quantile points at ``L = min(1000, k)`` evenly spaced levels,
-    linear interpolation between order statistics. For ``k >= 1000`` they come
-    from an exact ``percentile`` at 1000 levels; for ``k < 1000`` the points are
-    the sorted values themselves, gathered only for such small groups (after a
-    count pass), so no group larger than 999 values is ever collected. One
-    value maps to 0. Values outside the fitted range clip to 0 or 1.
-
-    Approximate mode: the share of values below x plus half of those equal to it,
-    read from 201 evenly spaced quantiles of ``percentile_approx`` sketches (rank
-    error 1e-4). It is within 0.01 of the exact share for any number of values and
-    non-decreasing in x. Sketches merge across partitions.
+    Exact mode: quantile points at ``L = min(1000, k)`` evenly spaced levels of the
+    ``k`` finite values, with linear interpolation between order statistics. Each series
+    is sorted once and its values are then looked up in its own grid, as one Arrow
+    group, which is bounded by the length of the calendar. One value maps to 0.
+    Values outside the fitted range clip to 0 or 1.
+
+    Approximate mode, for groups of any size: the share of values below x plus half of
+    those equal to it, read from 201 evenly spaced quantiles of ``percentile_approx``
+    sketches (rank error 1e-4). It is within 0.01 of the exact share for any number of
+    values and non-decreasing in x. Sketches merge across partitions.
     """
     keys = as_list(keys)
-    key_cols = [col(k) for k in keys]
-    fit = fit_on if fit_on is not None else df
-    n_levels = APPROX_QUANTILE_LEVELS if approximate else QUANTILE_LEVELS
-    places = [(j + 0.5) / n_levels if approximate else j / (n_levels - 1) for j in range(n_levels)]
-    levels = F.expr("array(" + ", ".join(f"{place!r}D" for place in places) + ")")
-    counts = fit.groupBy(*key_cols).agg(*[F.count(finite_or_null(col(c))).alias(_p(c, "k")) for c in columns])
-    aggs = []
-    for c in columns:
-        fin = finite_or_null(col(c))
-        if approximate:
-            aggs.append(F.percentile_approx(fin, levels, APPROX_ACCURACY).alias(_p(c, "q")))
-            continue
-        small = F.when(F.col(_p(c, "k")) < QUANTILE_LEVELS, fin)
-        grid = F.when(F.first(F.col(_p(c, "k"))) >= QUANTILE_LEVELS, F.percentile(fin, levels))
-        aggs.append(F.coalesce(grid, F.array_sort(F.collect_list(small))).alias(_p(c, "q")))
-    params = fit.join(counts, on=keys, how="inner").groupBy(*key_cols).agg(
-        *aggs, *[F.first(F.col(_p(c, "k"))).alias(_p(c, "k")) for c in columns]
-    )
+    if approximate:
+        return _approximate_positions(df, keys, columns, df if fit_on is None else fit_on)
+    plain = {c: f"c{i}" for i, c in enumerate(df.columns)}
 
-    # The two searches are materialised once per value before the interpolation uses them.
-    searches = {}
-    for c in columns:
+    def place(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        for c in columns:
+            at = rows.schema.get_field_index(plain[c])
+            cells = [np.asarray(t.column(plain[c]).cast(pa.float64()).fill_null(np.nan)) for t in (fitted, rows)]
+            found = quantile_positions(*cells)
+            rows = rows.set_column(at, plain[c], pa.array(found, mask=np.isnan(found)))
+        return rows
+
+    fields = [T.StructField(plain[c], T.DoubleType() if c in columns else df.schema[c].dataType) for c in df.columns]
+    groups = df.toDF(*plain.values()).groupBy(*[plain[k] for k in keys])
+    if fit_on is None:
+        placed = groups.applyInArrow(lambda rows: place(rows, rows), T.StructType(fields))
+    else:
+        fit = fit_on.select(*[col(c).alias(plain[c]) for c in [*keys, *columns]]).groupBy(*[plain[k] for k in keys])
+        placed = groups.cogroup(fit).applyInArrow(place, T.StructType(fields))
+    return placed.toDF(*df.columns)
+
+
+def _approximate_positions(df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit: DataFrame) -> DataFrame:
+    n_levels = APPROX_QUANTILE_LEVELS
+    levels = F.expr("array(" + ", ".join(f"{(j + 0.5) / n_levels!r}D" for j in range(n_levels)) + ")")
+    quantiles = [F.percentile_approx(finite_or_null(col(c)), levels, APPROX_ACCURACY).alias(_p(c, "q")) for c in columns]
+    staged = df.join(fit.groupBy(*[col(k) for k in keys]).agg(*quantiles), on=list(keys), how="left")
+
+    def share(c: str) -> Column:
         qs, x = quote(_p(c, "q")), quote(c)
-        searches[_p(c, "hi")] = count_at_most(qs, x, n_levels) - 1
-        searches[_p(c, "lo")] = count_at_most(qs, x, n_levels, strict=True)
-    staged = df.join(params, on=keys, how="left").withColumns(searches)
-
-    def fn(c: str) -> Column:
-        k = F.col(_p(c, "k"))
-        if approximate:
-            return F.when(k > 0, (F.col(_p(c, "lo")) + F.col(_p(c, "hi")) + 1) / (2 * n_levels))
-        u = _interp_levels(F.col(_p(c, "q")), col(c), F.col(_p(c, "hi")), F.col(_p(c, "lo")))
-        return F.when(k == 1, F.lit(0.0)).when(k > 1, u)
+        return (count_at_most(qs, x, n_levels) + count_at_most(qs, x, n_levels, strict=True)) / (2 * n_levels)
 
-    scaled = {c: F.when(is_finite(col(c)), fn(c)).otherwise(null_double()) for c in columns}
+    scaled = {c: F.when(is_finite(col(c)) & F.col(_p(c, "q")).isNotNull(), share(c)).otherwise(null_double()) for c in columns}
     return staged.withColumns(scaled).select(*[col(c) for c in df.columns])
 
 

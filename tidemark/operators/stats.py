@@ -6,18 +6,17 @@ rows are emitted. Statistics are pairwise-complete: each pair uses the rows
 where both values are non-null and not NaN.
 
 Matrices *across series* cannot be written as aggregates over one row. The
-series are cut into tiles of ``tile_size`` series; each day's values of a tile
-become one array, tile pairs are joined on the day, and NumPy inside an Arrow
-task turns a chunk of days of a tile pair into the pairwise sums (count,
-sums, cross products) of every series pair of the tiles. The sums are added
-up across chunks by an ordinary aggregation. The data movement is the tile
-pairs per day rather than every series pair per day, and each Python call
-handles a bounded chunk of days.
+series are cut into tiles of ``tile_size`` series and the days into chunks; the
+values of a tile and chunk become one matrix, and matrices are joined on the
+chunk. NumPy inside an Arrow task turns each pair of them into the pairwise sums
+(count, sums, cross products, infinities) of every series pair. The sums are added
+up across chunks by an ordinary aggregation. No row is made for a pair of series
+and a day, and every matrix has the same bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.columns import as_list, col, quote
-from tidemark.functions.numeric import is_finite, nan_to_null, null_double
+from tidemark.functions.numeric import finite_or_null, is_finite, nan_to_null, null_double
 
 
 def correlation_from_sums(n: Column, sxy: Column, sxx: Column, syy: Column) -> Column:
@@ -134,56 +133,63 @@ def _arrow_schema(table: pa.Table, keys: Sequence[str]) -> pa.Schema:
 # Matrices across series
 # ---------------------------------------------------------------------------
 
-_SUMS = ("sa", "sb", "saa", "sbb", "sab", "amin", "amax", "bmin", "bmax")
+_SUMS = ("sa", "sb", "saa", "sbb", "sab", "infinite", "amin", "amax", "bmin", "bmax")
 _PAIR_SCHEMA = "tile_a int, tile_b int, ia int, ib int, n bigint, " + ", ".join(f"{c} double" for c in _SUMS)
 
 
-def _dense(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
-    """A list column of equal-length arrays as a (rows, width) matrix; nulls become NaN."""
-    flat = column.combine_chunks().flatten() if isinstance(column, pa.ChunkedArray) else column.flatten()
-    return np.asarray(flat.to_numpy(zero_copy_only=False), dtype=float).reshape(-1, width)
+def _packed_tile(cells: pa.Table, days: int, width: int) -> pa.Table:
+    """The values of a tile over a chunk of days as the bytes of one matrix, NaN where there is none."""
+    matrix = np.full((days, width), np.nan)
+    x = cells.column("x").cast(pa.float64())
+    matrix[cells.column("day").to_numpy(), cells.column("slot").to_numpy()] = x.fill_null(np.nan).to_numpy()
+    return pa.table({"tile": cells.column("tile")[:1], "chunk": cells.column("chunk")[:1], "cells": pa.array([matrix.tobytes()], pa.binary())})
 
 
-def _grouped_pair_sums(table: pa.Table) -> pa.Table:
+def _pair_sums(ta: int, tb: int, xa: np.ndarray, xb: np.ndarray) -> pa.RecordBatch:
     """Pairwise sums of every series pair of two tiles over a chunk of days."""
     schema = pa.schema(
         [("tile_a", pa.int32()), ("tile_b", pa.int32()), ("ia", pa.int32()), ("ib", pa.int32()), ("n", pa.int64())]
         + [(c, pa.float64()) for c in _SUMS]
     )
-    if table.num_rows == 0:
-        return schema.empty_table()
-    ta = table.column("tile_a")[0].as_py()
-    tb = table.column("tile_b")[0].as_py()
-    width = table.column("width")[0].as_py()
-    xa = _dense(table.column("va"), width)
-    xb = _dense(table.column("vb"), width)
-    ma = (~np.isnan(xa)).astype(float)
-    mb = (~np.isnan(xb)).astype(float)
-    za = np.where(ma > 0, xa, 0.0)
-    zb = np.where(mb > 0, xb, 0.0)
-    n = ma.T @ mb
-    ia, ib = np.meshgrid(np.arange(width), np.arange(width), indexing="ij")
-    keep = np.ones(width * width, dtype=bool)
-    both = (ma[:, :, None] * mb[:, None, :]) > 0
-    wide_a = np.broadcast_to(za[:, :, None], both.shape)
-    wide_b = np.broadcast_to(zb[:, None, :], both.shape)
+    width = xa.shape[1]
+    ma, mb = ~np.isnan(xa), ~np.isnan(xb)
+    held_a, held_b, wild_a, wild_b = (x.astype(float) for x in (ma, mb, np.isinf(xa), np.isinf(xb)))
+    za, zb = np.where(np.isfinite(xa), xa, 0.0), np.where(np.isfinite(xb), xb, 0.0)
+    ia, ib = np.meshgrid(np.arange(width, dtype=np.int32), np.arange(width, dtype=np.int32), indexing="ij")
+    amin, amax = _shared_extremes(xa, ma, mb)
+    bmin, bmax = (x.T for x in _shared_extremes(xb, mb, ma))
     cols = {
-        "tile_a": np.full(keep.sum(), ta, dtype=np.int32),
-        "tile_b": np.full(keep.sum(), tb, dtype=np.int32),
-        "ia": ia.ravel()[keep].astype(np.int32),
-        "ib": ib.ravel()[keep].astype(np.int32),
-        "n": n.ravel()[keep].astype(np.int64),
-        "sa": (za.T @ mb).ravel()[keep],
-        "sb": (ma.T @ zb).ravel()[keep],
-        "saa": ((za * za).T @ mb).ravel()[keep],
-        "sbb": (ma.T @ (zb * zb)).ravel()[keep],
-        "sab": (za.T @ zb).ravel()[keep],
-        "amin": np.where(both, wide_a, np.inf).min(axis=0).ravel()[keep],
-        "amax": np.where(both, wide_a, -np.inf).max(axis=0).ravel()[keep],
-        "bmin": np.where(both, wide_b, np.inf).min(axis=0).ravel()[keep],
-        "bmax": np.where(both, wide_b, -np.inf).max(axis=0).ravel()[keep],
+        "tile_a": np.full(ia.shape, ta, dtype=np.int32),
+        "tile_b": np.full(ia.shape, tb, dtype=np.int32),
+        "ia": ia,
+        "ib": ib,
+        "n": (held_a.T @ held_b).astype(np.int64),
+        "sa": za.T @ held_b,
+        "sb": held_a.T @ zb,
+        "saa": (za * za).T @ held_b,
+        "sbb": held_a.T @ (zb * zb),
+        "sab": za.T @ zb,
+        "infinite": wild_a.T @ held_b + held_a.T @ wild_b,
+        "amin": amin,
+        "amax": amax,
+        "bmin": bmin,
+        "bmax": bmax,
     }
-    return pa.Table.from_pydict(cols, schema=schema)
+    return pa.RecordBatch.from_pydict({name: values.ravel() for name, values in cols.items()}, schema=schema)
+
+
+def _shared_extremes(x: np.ndarray, held: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest value of each column of ``x`` over the days on which a column of the other tile has one too.
+
+    Most series have a value on all days of a chunk or on none, so few need a look of their own.
+    """
+    low, high = np.where(held, x, np.inf), np.where(held, x, -np.inf)
+    full, none = other.all(axis=0), ~other.any(axis=0)
+    least = np.where(full, low.min(axis=0)[:, None], np.inf)
+    greatest = np.where(full, high.max(axis=0)[:, None], -np.inf)
+    for j in np.flatnonzero(~full & ~none):
+        least[:, j], greatest[:, j] = low[other[:, j]].min(axis=0), high[other[:, j]].max(axis=0)
+    return least, greatest
 
 
 def cross_series_matrix(
@@ -197,17 +203,19 @@ def cross_series_matrix(
 ) -> DataFrame:
     """Pairwise-complete statistics of ``value`` between every pair of series.
 
-    Returns ``series_a, series_b, n, sxx, syy, sxy`` for
+    Returns ``series_a, series_b, n, infinite, sxx, syy, sxy`` for
     ``series_a < series_b`` (``<=`` with the diagonal), where the sums are of
     deviations from the pair's own means over the days on which both values
     are present (non-null). Values must already be NaN-free; pass NaN as null.
+    ``infinite`` is above 0 where one of the ``n`` days has an infinity; the
+    sums then mean nothing.
 
     Each series is first centred on its own mean, so the one-pass sums do
     not lose precision to large price levels; exact minima and maxima over
     the shared days make a constant side give exactly zero spread.
     """
     values = panel.select(col(key).alias("s"), col(time).alias("d"), col(value).cast("double").alias("x"))
-    centre = values.groupBy("s").agg(F.avg("x").alias("c"))
+    centre = values.groupBy("s").agg(F.avg(finite_or_null(F.col("x"))).alias("c"))
     names = values.select("s").distinct()
     # The series list is small (one row per series); number it in key order.
     indexed = names.withColumn("idx", F.row_number().over(Window.orderBy("s")) - 1).select(
@@ -215,23 +223,25 @@ def cross_series_matrix(
         (F.col("idx") / tile_size).cast("int").alias("tile"),
         (F.col("idx") % tile_size).cast("int").alias("slot"),
     )
+    day = F.datediff(F.col("d"), F.lit("1970-01-01"))
     centred = values.join(centre, "s").join(indexed, "s").select(
-        "d", "tile", "slot", (F.col("x") - F.coalesce(F.col("c"), F.lit(0.0))).alias("x")
+        "tile", "slot", F.floor(day / days_per_chunk).alias("chunk"), F.pmod(day, F.lit(days_per_chunk)).alias("day"),
+        (F.col("x") - F.coalesce(F.col("c"), F.lit(0.0))).alias("x"),
     )
-    tiles = centred.groupBy("d", "tile").agg(F.collect_list(F.struct("slot", "x")).alias("cells"))
-    slots = F.sequence(F.lit(0), F.lit(tile_size - 1))
-    by_slot = F.map_from_entries(F.col("cells"))
-    dense = tiles.select("d", "tile", F.transform(slots, lambda i: F.try_element_at(by_slot, i)).alias("v"))
-    a = dense.select(F.col("d"), F.col("tile").alias("tile_a"), F.col("v").alias("va"))
-    b = dense.select(F.col("d"), F.col("tile").alias("tile_b"), F.col("v").alias("vb"))
-    pairs = a.join(b, "d").where(F.col("tile_a") <= F.col("tile_b"))
-    chunked = pairs.withColumn("chunk", (F.datediff(F.col("d"), F.lit("1970-01-01")) / days_per_chunk).cast("int"))
-    chunked = chunked.withColumn("width", F.lit(tile_size))
-    partial = chunked.groupBy("tile_a", "tile_b", "chunk").applyInArrow(
-        _grouped_pair_sums, _PAIR_SCHEMA
+    tiles = centred.groupBy("tile", "chunk").applyInArrow(
+        lambda cells: _packed_tile(cells, days_per_chunk, tile_size), "tile int, chunk long, cells binary"
     )
+    pairs = tiles.toDF("tile_a", "chunk", "a").join(tiles.toDF("tile_b", "chunk", "b"), "chunk").where("tile_a <= tile_b")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                ta, tb, *both = (v.as_py() for v in row)
+                yield _pair_sums(ta, tb, *[np.frombuffer(x).reshape(-1, tile_size) for x in both])
+
+    partial = pairs.select("tile_a", "tile_b", "a", "b").mapInArrow(add_up, _PAIR_SCHEMA)
     sums = partial.groupBy("tile_a", "tile_b", "ia", "ib").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab", "infinite")],
         *[F.min(c).alias(c) for c in ("amin", "bmin")],
         *[F.max(c).alias(c) for c in ("amax", "bmax")],
     )
@@ -245,6 +255,7 @@ def cross_series_matrix(
         "series_a",
         "series_b",
         F.col("n"),
+        F.col("infinite"),
         F.when(n > 0, F.when(F.col("amin") == F.col("amax"), F.lit(0.0)).otherwise(
             F.col("saa") - F.col("sa") * F.col("sa") / n)).alias("sxx"),
         F.when(n > 0, F.when(F.col("bmin") == F.col("bmax"), F.lit(0.0)).otherwise(
@@ -262,49 +273,10 @@ def cross_series_correlation(panel: DataFrame, value: str, key: str = "series",
     """
     v = col(value)
     clean = panel.select(col(key), col(time), F.when(~F.isnan(v), v).alias("__x"))
-    finite = clean.where(is_finite(F.col("__x")) | F.col("__x").isNull())
-    stats = cross_series_matrix(finite, "__x", key, time, include_diagonal=False)
-    infinite = (
-        clean.where(F.col("__x").isNotNull() & ~is_finite(F.col("__x")))
-        .select(col(key).alias("__s"))
-        .distinct()
-    )
-    counts = _pair_counts_with_infinite(clean, key, time, infinite)
-    corr = correlation_from_sums(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy"))
-    base = stats.select("series_a", "series_b", F.col("n").alias("n_finite"), corr.alias("corr"))
-    joined = base.join(counts, ["series_a", "series_b"], "full_outer")
-    n_all = F.coalesce(F.col("n_all"), F.col("n_finite"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "series_a",
-        "series_b",
-        n_all.alias("n"),
-        F.when(F.coalesce(F.col("inf_shared"), F.lit(False)) & (n_all >= 2), F.lit(float("nan")))
-        .otherwise(F.col("corr"))
-        .alias("correlation"),
-    )
-
-
-def _pair_counts_with_infinite(clean: DataFrame, key: str, time: str, infinite: DataFrame) -> DataFrame:
-    """Day counts, and whether an infinity falls on a shared day, for pairs with a series holding one.
-
-    Only series holding an infinite value are paired here, against every other
-    series, so the work is proportional to those few series.
-    """
-    hot = clean.join(infinite, clean[key] == infinite["__s"], "left_semi").where(F.col("__x").isNotNull())
-    other = clean.where(F.col("__x").isNotNull())
-    h = hot.select(col(key).alias("__h"), col(time).alias("__d"), F.col("__x").alias("__hx"))
-    o = other.select(col(key).alias("__o"), col(time).alias("__d"), F.col("__x").alias("__ox"))
-    j = h.join(o, "__d").where(F.col("__h") != F.col("__o"))
-    inf_here = ~is_finite(F.col("__hx")) | ~is_finite(F.col("__ox"))
-    pairs = j.select(
-        F.least("__h", "__o").alias("series_a"),
-        F.greatest("__h", "__o").alias("series_b"),
-        "__d",
-        inf_here.alias("__inf"),
-    ).distinct()
-    return pairs.groupBy("series_a", "series_b").agg(
-        F.count_distinct("__d").alias("n_all"), F.max("__inf").alias("inf_shared")
-    )
+    sums = cross_series_matrix(clean, "__x", key, time, include_diagonal=False)
+    found = correlation_from_sums(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy"))
+    wild = (F.col("infinite") > 0) & (F.col("n") >= 2)
+    return sums.select("series_a", "series_b", F.col("n").cast("bigint").alias("n"), F.when(wild, F.lit(float("nan"))).otherwise(found).alias("correlation"))
 
 
 def cross_series_covariance(panel: DataFrame, value: str, key: str = "series", time: str = "trade_date") -> DataFrame:
