@@ -62,27 +62,6 @@ def base_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return out
 
 
-def select_by_pattern(
-    df: DataFrame,
-    prefix: str | None = None,
-    contains: str | None = None,
-    drop: Sequence[str] = (),
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """Pick ``keep`` columns plus those matching a prefix and/or substring, minus ``drop``."""
-    dropped = set(drop)
-    chosen = [n for n in keep if n in df.columns]
-    for name in df.columns:
-        if name in chosen or name in dropped:
-            continue
-        if prefix is not None and not name.startswith(prefix):
-            continue
-        if contains is not None and contains not in name:
-            continue
-        chosen.append(name)
-    return df.select([col(n) for n in chosen])
-
-
 def check_unique_names(names: Iterable[str]) -> None:
     """Raise ``ValueError`` when two requested features would share an output name."""
     seen: set[str] = set()

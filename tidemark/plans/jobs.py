@@ -24,6 +24,7 @@ from tidemark.operators import curves
 from tidemark.operators import exports as ex
 from tidemark.operators.align import align_to_calendar, date_bounds, master_calendar as build_calendar
 from tidemark.operators.backtest import fill_errors
+from tidemark.operators.ewma import exponential_weighted_moving_average
 from tidemark.operators.missing import (
     b_spline_fill as fill_b_spline,
     backward_fill as fill_backward,
@@ -34,6 +35,7 @@ from tidemark.operators.missing import (
     linear_fill,
     track_nulls,
 )
+from tidemark.operators.requested import requested_features as compute_requested
 from tidemark.operators.returns import add_log_returns, add_percent_returns, add_returns
 from tidemark.operators.rolling import RollingRequest, add_rolling_stats, moving_average, rolling_features
 from tidemark.operators.scale import (
@@ -43,10 +45,12 @@ from tidemark.operators.scale import (
     robust_scale,
     standard_scale,
 )
-from tidemark.operators.specs import name_collisions, validate_specs
+from tidemark.operators.select import as_columns_of, select_features
+from tidemark.operators.specs import first_of_each_name, name_collisions, validate_specs
 from tidemark.operators.stats import cross_series_correlation, cross_series_covariance, latest_rows, pairwise_matrix
 from tidemark.operators.wide import export_wide
 from tidemark.plans.pipeline import DEFAULT_WINDOWS, feature_pipeline
+from tidemark.plans.refresh import refresh_price_features, save_price_features
 from tidemark.session import cut_lineage, warehouse_path
 from tidemark.sources.tables import read_saved, read_table, save_table
 
@@ -201,6 +205,14 @@ def rolling_stats_min_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*[col(c) for c in order])
 
 
+def exponential_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential averages of every measure: alpha 0.1, span 20, half-life 10, and alpha 0.25 as a plain recursion."""
+    ways = [{"alpha": 0.1}, {"span": 20}, {"half_life": 10}, {"alpha": 0.25, "adjust": False, "ignore_nulls": True}]
+    out = exponential_weighted_moving_average(_panel(spark, data_dir), ways, KEY, TIME, MEASURES)
+    order = [f"{m}_ewma_{way}" for m in MEASURES for way in ("alpha_0.1", "span_20", "hl_10", "alpha_0.25")]
+    return out.select(*BAR_COLUMNS, *[col(c).alias(c.replace(".", "_")) for c in order])
+
+
 # ---------------------------------------------------------------------------
 # Fills
 # ---------------------------------------------------------------------------
@@ -425,6 +437,15 @@ def feature_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_collisions(read_table(spark, data_dir, "feature_specs"))
 
 
+def requested_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that the settings table asks for, over the forward-filled panel.
+
+    Of settings that produce one name, the first counts; invalid ones and fills are left out.
+    """
+    specs = first_of_each_name(read_table(spark, data_dir, "feature_specs"))
+    return compute_requested(forward_fill(spark, data_dir), specs, KEY, TIME, MEASURES)
+
+
 # ---------------------------------------------------------------------------
 # Features and matrices
 # ---------------------------------------------------------------------------
@@ -445,6 +466,24 @@ def wide_feature_export(spark: SparkSession, data_dir: str, output: str | None =
     return export_wide(features_from_saved_bars(spark, data_dir), output, KEY, TIME, listing=_bars(spark, data_dir))
 
 
+def select_features_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volatility of the high of the exported series Gold and of its log returns, as columns to plot."""
+    series, measure = "Gold", "high"
+    bars = cut_lineage(ex.clean_exports(*_exports(spark, data_dir), keep_change=False))
+    features = feature_pipeline(bars, KEY, TIME, [measure], only=bars.where(col(KEY) == series).select(KEY).distinct())
+    return as_columns_of(select_features(features, series, measure, ["rolling_std", "rolling_var"]), series)
+
+
+def refresh_features_after_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the price features of exports before the cutoff, then bring them up to date with the later ones."""
+    bars_path, features_path = new_table_path(spark, "refreshed_bars"), new_table_path(spark, "refreshed_features")
+    lines, files = _exports(spark, data_dir)
+    early = F.col("modified_at") < F.lit(MERGE_CUTOFF)
+    save_price_features(lines, files.where(early), bars_path, features_path)
+    refresh_price_features(spark, lines, files.where(~early), files, bars_path, features_path)
+    return read_saved(spark, features_path)
+
+
 def _high_features() -> list[str]:
     cols = ["high"]
     cols += [f"high_ma_{n}d" for n in DEFAULT_WINDOWS]
