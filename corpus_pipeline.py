@@ -38,7 +38,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     held_out = F.coalesce(is_held_out(docs["doc_id"]), F.lit(False))
     found = identify_languages(docs, train_language_model(docs.filter(~held_out)), lang="found_lang", score="found_score")
     known = found.filter("found_score > 0")
-    labelled = known.withColumn("lang", F.coalesce("lang", "found_lang")).select(docs.columns)
+    labelled = known.withColumn("lang", F.coalesce("lang", "found_lang")).drop("found_lang", "found_score")
     return labelled.withColumn(ROW, F.monotonically_increasing_id())
 
 
@@ -61,7 +61,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     The mix takes whole documents but for one at the end of each source's last
     pass, which is rounded to the nearer number of copies. Each copy stands where
-    the mix has its first word: the result is written in the order of ``slot`` and
+    the mix has its first word (columns ``slot`` and ``offset``, which replace any of that name): the result is written in the order of ``slot`` and
     ``offset``, so every stretch of it is close to the target weights.
     """
     docs = with_rows(docs)
@@ -70,7 +70,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         F.round(F.sum(F.col("last") - F.col("first")) / F.first("size")).cast("int").alias("copies"), F.sort_array(F.collect_list(begins)).alias("begins")
     )
     copies = taken.select(ROW, F.explode(F.slice("begins", F.lit(1), F.col("copies"))).alias("at")).select(ROW, "at.*")
-    return docs.join(copies, ROW).drop(ROW).orderBy("slot", "offset")
+    return docs.drop("slot", "offset").join(copies, ROW).drop(ROW).orderBy("slot", "offset")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
