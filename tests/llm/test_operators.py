@@ -145,6 +145,15 @@ def test_rows_without_an_id_of_their_own_count_for_themselves(spark):
     assert [(r.slot, r.offset) for r in mixed] == sorted({(r.slot, r.offset) for r in mixed})
 
 
+def test_stages_accept_columns_of_any_name(spark):
+    rows = [(i, f"kato miru {i} sane bluth", "a", "x", i, 7, 8, "y") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, `a.b` long, slot int, offset int, ids string")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "").cache()
+        assert {"doc_id", "text", "source", "lang", "a.b", "slot", "offset", "ids"} <= set(docs.columns) and docs.count() > 0
+    assert corpus_pipeline.encode(spark, docs, "").filter("size(ids) = n_tokens").count() == docs.count()
+
+
 def test_chain_probabilities_equal_the_plain_recursion():
     rng = np.random.default_rng(1)
     for n in (1, 2, 50):
