@@ -6,15 +6,18 @@ modified_at`` and the text cells). A streaming query reads the folder and,
 for each micro-batch, keeps the saved cleaned table current:
 
 * the winners of the batch (first line by file name, then line number, per
-  series and parsed date) are added to the table's rows;
+  series and parsed date) are added to a log, in a folder named by the batch;
 * the headers of its files are added to a header log. A file without data lines
-  lands as one row without a line number, so its header counts too.
-
-Nothing saved is ever rewritten. Reading the table keeps the first of the added
-winners per series and date, so a file that arrives late but sorts first still
-wins, and leaves out series whose headers disagree or lack ``Date``. Both steps
-ignore repeats, so a batch that is stopped at any point and replayed, or a line
-delivered twice, changes nothing.
+  lands as one row without a line number, so its header counts too;
+* every few batches the log is compacted: the first of all winners per series and
+  date become the next version of the saved table, which notes the last batch it covers.
+
+Nothing saved is ever rewritten. Reading takes the latest version of the table and the
+winners of later batches, so a file that arrives late but sorts first still wins, and
+leaves out series whose headers disagree or lack ``Date``. A version counts once it is
+complete, and all steps ignore repeats, so a batch or compaction that is stopped at any
+point and done again, or a line delivered twice, changes nothing. A table belongs to one
+checkpoint, whose batch numbers its log uses.
 """
 
 from __future__ import annotations
@@ -27,22 +30,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.parsing import parse_formatted_number
 from tidemark.operators import exports as ex
+from tidemark.sources.tables import read_saved, save_table, saved_versions
 
 LANDED_SCHEMA = (
     "file_id bigint, line_no int, folder string, file_name string, header array<string>, "
     "modified_at timestamp_ntz, trade_date string, price string, open string, high string, "
     "low string, volume string, change_pct string"
 )
-TABLE_SCHEMA = (
+LOG_SCHEMA = (
     "trade_date date, price double, open double, high double, low double, volume double, "
-    "source_file_name string, source_line_no int, source_file_id bigint, series string"
+    "source_file_name string, source_line_no int, source_file_id bigint, series string, batch bigint"
 )
+SOURCE = ["source_file_name", "source_line_no", "source_file_id"]
+COMPACT_EVERY = 16
 HEADER_SCHEMA = "series string, file_id bigint, header array<string>"
 MEASURES = ["price", "open", "high", "low", "volume"]
 
 
-def _paths(table_path: str) -> tuple[str, str]:
-    return os.path.join(table_path, "rows"), os.path.join(table_path, "headers")
+def _paths(table_path: str) -> tuple[str, str, str]:
+    return tuple(os.path.join(table_path, part) for part in ("rows", "headers", "table"))
+
+
+def _first_lines(spark: SparkSession, table_path: str) -> tuple[DataFrame, int, int]:
+    """The first line of each series and date so far, the last batch that the table covers, and the last in the log."""
+    log_path, _, saved_path = _paths(table_path)
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
+    last = log.agg(F.max("batch")).first()[0]
+    if not any(saved_versions(spark, saved_path).values()):
+        return _winners(log), -1, -1 if last is None else last
+    saved = read_saved(spark, saved_path)
+    covered = saved.agg(F.max("batch")).first()[0]
+    covered = -1 if covered is None else covered
+    if last is None or last <= covered:
+        return saved, covered, covered
+    return _winners(saved.unionByName(log.where(F.col("batch") > covered))), covered, last
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    rank = F.struct(*SOURCE, *MEASURES)
+    return rows.groupBy("series", "trade_date").agg(F.min(rank).alias("w"), F.max("batch").alias("batch")).select("series", "trade_date", "w.*", "batch")
+
+
+def compact_ingested(spark: SparkSession, table_path: str) -> None:
+    """Save the next version of the table, with one row per series and date, if batches came since the last one."""
+    rows, covered, last = _first_lines(spark, table_path)
+    if last > covered:
+        save_table(rows.withColumn("batch", F.lit(last).cast("bigint")), _paths(table_path)[2])
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
@@ -51,10 +84,8 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     Series whose logged headers disagree or lack ``Date`` are left out; series
     without ``Vol.`` have null volume.
     """
-    rows_path, headers_path = _paths(table_path)
-    added = spark.read.schema(TABLE_SCHEMA).parquet(rows_path)
-    rank = F.struct("source_file_name", "source_line_no", "source_file_id", *MEASURES)
-    rows = added.groupBy("series", "trade_date").agg(F.min(rank).alias("w")).select("series", "trade_date", "w.*")
+    headers_path = _paths(table_path)[1]
+    rows, _, _ = _first_lines(spark, table_path)
     headers = spark.read.schema(HEADER_SCHEMA).parquet(headers_path)
     files = headers.select(F.col("file_id"), F.col("series"), F.col("header"))
     checks = ex.header_check(files.dropDuplicates(["file_id"]))
@@ -68,9 +99,9 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
-def add_batch(batch: DataFrame, table_path: str) -> None:
+def add_batch(batch: DataFrame, number: int, table_path: str, compact_every: int = COMPACT_EVERY) -> None:
     """Add one batch of landed lines to the saved table; adding it again changes nothing."""
-    rows_path, headers_path = _paths(table_path)
+    log_path, headers_path, _ = _paths(table_path)
     files = (
         batch.select("file_id", "folder", "file_name", "header", "modified_at").dropDuplicates(["file_id"])
     )
@@ -85,7 +116,9 @@ def add_batch(batch: DataFrame, table_path: str) -> None:
         F.col("w.file_id").alias("source_file_id"),
         F.col("series"),
     )
-    incoming.write.mode("append").parquet(rows_path)
+    incoming.write.mode("append").parquet(f"{log_path}/batch={number}")
+    if number % compact_every == compact_every - 1:
+        compact_ingested(batch.sparkSession, table_path)
 
 
 def start_export_ingest(
@@ -95,6 +128,7 @@ def start_export_ingest(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the streaming ingest of ``landing_dir`` into ``table_path``.
 
@@ -107,7 +141,7 @@ def start_export_ingest(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, _id: add_batch(batch, table_path))
+        stream.writeStream.foreachBatch(lambda batch, number: add_batch(batch, number, table_path, compact_every))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
