@@ -75,7 +75,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix with their token ids, ready for training in the order of ``slot`` and ``offset``."""
-    encoded = encode_texts(docs, word_tokenizer())
+    texts = docs.select("doc_id", "lang", "source", "slot", "offset", "text")
+    encoded = encode_texts(texts, word_tokenizer(), ids="text", decoded=None).withColumnRenamed("text", "ids")
     return encoded.select("doc_id", "lang", "source", "slot", "offset", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
