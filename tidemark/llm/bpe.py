@@ -138,14 +138,15 @@ def shared_encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
-def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """Add the token ids of each text, and the text that decoding these ids gives.
+def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids", decoded: str | None = "decoded") -> DataFrame:
+    """Add the token ids of each text and, unless ``decoded`` is None, the text that decoding these ids gives.
 
     Ids equal those of the ``tokenizers`` library without added special tokens,
     truncation or padding; the decoded text equals its ``decode`` with special
     tokens kept. A null or empty text has no ids and decodes to the empty text.
     All other columns are kept; ones named as the new ones, in any letter case, are
-    replaced.
+    replaced. To spare the way back from the tasks, a new column may take the name of
+    the text column and so its place.
     """
 
     def prepare():
@@ -155,11 +156,13 @@ def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text", ids: st
             packed = encoder.encode(texts.to_pylist())
             offsets = np.cumsum([0, *[len(p) // 4 for p in packed]]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
-            return [pa.ListArray.from_arrays(pa.array(offsets), values), pa.array([encoder.decode(p) for p in packed], pa.string())]
+            made = [pa.ListArray.from_arrays(pa.array(offsets), values)]
+            return made if decoded is None else [*made, pa.array([encoder.decode(p) for p in packed], pa.string())]
 
         return encode
 
-    return with_made_columns(df, text, f"`{ids}` array<int>, `{decoded}` string", prepare)
+    made = f"`{ids}` array<int>" + (f", `{decoded}` string" if decoded is not None else "")
+    return with_made_columns(df, text, made, prepare)
 
 
 def decode_ids(df: DataFrame, tokenizer_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

@@ -30,7 +30,8 @@ def word_tokenizer() -> str:
 
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and the decoded text of every document."""
-    return token_digests(encode_texts(table(spark, folder, "documents"), word_tokenizer()))
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return token_digests(encode_texts(documents, word_tokenizer(), decoded="text").withColumnRenamed("text", "decoded"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
