@@ -42,8 +42,8 @@ def test_replayed_batches_and_files_without_lines(spark, tmp_path):
 
     late = [line(2, 1, "Gold", "b.csv", header, "2.0"), line(3, 1, "Tin", "a.csv", header, "3.0")]
     early = [line(1, 1, "Gold", "a.csv", header, "1.0"), line(4, None, "Tin", "b.csv", ["Date"], None)]
-    for rows in (late, late, early, late):
-        add_batch(spark.createDataFrame(rows, LANDED_SCHEMA), path)
+    for number, rows in ((0, late), (0, late), (1, early), (0, late)):
+        add_batch(spark.createDataFrame(rows, LANDED_SCHEMA), number, path)
     assert [(r.series, r.price) for r in read_ingested(spark, path).collect()] == [("Gold", 1.0)]
 
 
