@@ -43,12 +43,12 @@ def parse_formatted_number(text: Column) -> Column:
     Otherwise the whole rest must be a decimal number (``NaN`` and ``inf``
     included); anything else gives null.
     """
-    digits = F.regexp_replace(text, "[,%]", "")
+    digits = F.translate(text, ",%", "")
     special = F.create_map(*[F.lit(x) for x in ("nan", float("nan"), "inf", float("inf"), "infinity", float("inf"))])
     sign = F.when(digits.startswith("-"), -1.0).otherwise(1.0)
     scales = F.create_map(*[F.lit(x) for pair in SUFFIX_SCALE.items() for x in pair])
     return F.coalesce(
-        F.nullif(F.regexp_extract(digits, SCALED_PATTERN, 1), F.lit("")).cast("double") * F.try_element_at(scales, F.right(digits, F.lit(1))),
         F.when(digits.rlike(DECIMAL_PATTERN), digits.try_cast("double")),
+        F.nullif(F.regexp_extract(digits, SCALED_PATTERN, 1), F.lit("")).cast("double") * F.try_element_at(scales, F.right(digits, F.lit(1))),
         sign * F.try_element_at(special, F.lower(F.regexp_extract(digits, SPECIAL_PATTERN, 1))),
     )

@@ -13,9 +13,11 @@ ends in ``.csv`` in any letter case; the folder is the series name. Repeated
 deliveries of a line (same ``file_id`` and ``line_no``) count once.
 
 For each series and parsed date the first line wins whole: first by file name
-in code-point order, then by line number. The winner is ``min(struct(...))``,
-an aggregate Spark combines map-side, so a series or date holding a large
-share of the lines never lands in one task as raw rows.
+in code-point order, then by line number. Both are packed into one integer, the
+line's place, and measures are parsed before lines are compared. So the winner
+comes from a hash aggregation over numbers alone, which Spark combines map-side: no
+text is sorted, and a series or date holding a large share of the lines never
+lands in one task as raw rows.
 """
 
 from __future__ import annotations
@@ -28,10 +30,13 @@ from pyspark.sql import functions as F
 from tidemark.functions.parsing import parse_formatted_number, parse_mdy_date
 
 MEASURE_FIELDS = ("price", "open", "high", "low", "volume")
+SOURCE_FIELDS = ("source_file_name", "source_line_no", "source_file_id")
 BOM = "\ufeff"
 DATE_HEADER = "Date"
 CHANGE_HEADER = "Change %"
 VOLUME_HEADER = "Vol."
+#: Bits of a line's place that hold its number; the order of its file is above them.
+LINE_BITS = 40
 
 
 def read_files(files: DataFrame) -> DataFrame:
@@ -83,14 +88,14 @@ def header_check(read: DataFrame) -> DataFrame:
 
 
 def attach_lines(lines: DataFrame, read: DataFrame) -> DataFrame:
-    """Lines of files the loader reads, with their series and parsed date.
+    """Lines of files the loader reads, with their series, parsed date and ``__place``, which orders a series' lines.
 
     The file table has one row per file (far fewer than lines), so the runtime
     planner broadcasts it and the join does not move the lines.
     """
-    files = read.select("file_id", "series", F.col("file_name").alias("__fname"))
-    joined = lines.join(files, on="file_id", how="inner")
-    return joined.withColumn("parsed_date", parse_mdy_date(F.col("trade_date")))
+    files = read.select("file_id", "series", F.shiftleft(F.col("file_order").cast("bigint"), LINE_BITS).alias("__file_place"))
+    joined = lines.join(files, on="file_id", how="inner").withColumn("__place", F.col("__file_place") + F.col("line_no"))
+    return joined.drop("__file_place").withColumn("parsed_date", parse_mdy_date(F.col("trade_date")))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -98,50 +103,35 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_id", "line_no"])
 
 
-def _winner_struct(extra: Sequence[str] = MEASURE_FIELDS + ("change_pct",)) -> Column:
-    return F.min(
-        F.struct(
-            F.col("__fname").alias("file_name"),
-            F.col("line_no"),
-            F.col("file_id"),
-            *[F.col(c) for c in extra],
-        )
-    )
-
-
-def first_wins(attached: DataFrame, count_candidates: bool = True) -> DataFrame:
+def first_wins(attached: DataFrame, measures: Sequence[str] = (), count_candidates: bool = False) -> DataFrame:
     """The winning line per series and parsed date (null date is one key).
 
-    Returns ``series, parsed_date, w`` (the winning line as a struct) and,
-    with ``count_candidates``, ``n_candidates``: distinct lines sharing the key.
+    Returns ``series, parsed_date, file_id, line_no``, the winner's ``measures`` as
+    doubles and, with ``count_candidates``, ``n_candidates``: distinct lines sharing the key.
     """
-    aggs = [_winner_struct().alias("w")]
+    rows = attached.select(
+        "series", "parsed_date", "__place", "file_id", "line_no", *[parse_formatted_number(F.col(m)).alias(m) for m in measures]
+    )
+    aggs = [F.min_by(c, "__place").alias(c) for c in ("file_id", "line_no", *measures)]
     if count_candidates:
-        aggs.append(F.count_distinct(F.col("file_id"), F.col("line_no")).alias("n_candidates"))
-    return attached.groupBy("series", "parsed_date").agg(*aggs)
+        aggs.append(F.count_distinct("__place").alias("n_candidates"))
+    return rows.groupBy("series", "parsed_date").agg(*aggs)
 
 
-def clean_measures(
-    winners: DataFrame, checks: DataFrame, keep_change: bool = True, keep_source: bool = False
-) -> DataFrame:
-    """Winning lines of series with consistent headers, measures parsed to doubles."""
+def with_source(winners: DataFrame, read: DataFrame) -> DataFrame:
+    """Name the winning line's origin: ``source_file_name, source_line_no, source_file_id``."""
+    named = winners.withColumnsRenamed({"file_id": "source_file_id", "line_no": "source_line_no"})
+    return named.join(read.select(F.col("file_id").alias("source_file_id"), F.col("file_name").alias("source_file_name")), "source_file_id")
+
+
+def clean_measures(winners: DataFrame, checks: DataFrame) -> DataFrame:
+    """Winning lines of series with consistent headers; columns that a series' headers lack are null."""
     good = checks.where(F.col("status") == "ok").select("series", "has_volume", "has_change")
-    kept = winners.join(good, on="series", how="inner")
-    cols = [
-        F.col("series"),
-        F.col("parsed_date").alias("trade_date"),
-        *[parse_formatted_number(F.col(f"w.{m}")).alias(m) for m in ("price", "open", "high", "low")],
-        F.when(F.col("has_volume"), parse_formatted_number(F.col("w.volume"))).alias("volume"),
-    ]
-    if keep_change:
-        cols.append(F.when(F.col("has_change"), parse_formatted_number(F.col("w.change_pct"))).alias("change_pct"))
-    if keep_source:
-        cols += [
-            F.col("w.file_name").alias("source_file_name"),
-            F.col("w.line_no").alias("source_line_no"),
-            F.col("w.file_id").alias("source_file_id"),
-        ]
-    return kept.select(*cols)
+    present = {"volume": F.when(F.col("has_volume"), F.col("volume"))}
+    if "change_pct" in winners.columns:
+        present["change_pct"] = F.when(F.col("has_change"), F.col("change_pct"))
+    kept = winners.join(good, on="series", how="inner").withColumns(present)
+    return kept.withColumnRenamed("parsed_date", "trade_date")
 
 
 def clean_exports(lines: DataFrame, files: DataFrame, keep_change: bool = True) -> DataFrame:
@@ -152,8 +142,8 @@ def clean_exports(lines: DataFrame, files: DataFrame, keep_change: bool = True)
     """
     read = read_files(files)
     checks = header_check(read)
-    winners = first_wins(attach_lines(lines, read), count_candidates=False)
-    return clean_measures(winners, checks, keep_change)
+    measures = [*MEASURE_FIELDS, *(["change_pct"] if keep_change else [])]
+    return clean_measures(first_wins(attach_lines(lines, read), measures), checks).select("series", "trade_date", *measures)
 
 
 def clean_exports_with_source(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -164,8 +154,8 @@ def clean_exports_with_source(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     read = read_files(files)
     checks = header_check(read)
-    winners = first_wins(attach_lines(lines, read), count_candidates=False)
-    return clean_measures(winners, checks, keep_change=False, keep_source=True)
+    winners = with_source(first_wins(attach_lines(lines, read), MEASURE_FIELDS), read)
+    return clean_measures(winners, checks).select("series", "trade_date", *MEASURE_FIELDS, *SOURCE_FIELDS)
 
 
 def quality_report(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -191,9 +181,9 @@ def conflicting_dates(lines: DataFrame, files: DataFrame) -> DataFrame:
     attached = attach_lines(lines, read).where(F.col("parsed_date").isNotNull())
     version = F.struct(*[F.col(m) for m in MEASURE_FIELDS])
     grouped = attached.groupBy("series", "parsed_date").agg(
-        F.count_distinct(F.col("file_id"), F.col("line_no")).alias("n_lines"),
+        F.count_distinct("__place").alias("n_lines"),
         F.count_distinct(version).alias("n_versions"),
-        _winner_struct(("price",)).alias("w"),
+        F.min(F.struct("__place", "file_id", "line_no", "price")).alias("w"),
     )
     return grouped.where(F.col("n_versions") >= 2).select(
         F.col("series"),
@@ -228,7 +218,7 @@ def merge_cleaned(saved: DataFrame, incoming: DataFrame, checks: DataFrame) -> D
         .when(~new_missing & (n_rank < s_rank), F.lit("replaced"))
         .otherwise(F.lit("kept"))
     )
-    fields = [*["series", "trade_date"], *MEASURE_FIELDS, "source_file_name", "source_line_no", "source_file_id"]
+    fields = ["series", "trade_date", *MEASURE_FIELDS, *SOURCE_FIELDS]
     merged = joined.select(
         *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in fields],
         action.alias("action"),

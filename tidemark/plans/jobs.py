@@ -306,14 +306,7 @@ def parse_formatted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_wins_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning export line per series and parsed date, and how many lines competed."""
     lines, files = _exports(spark, data_dir)
-    winners = ex.first_wins(ex.attach_lines(lines, ex.read_files(files)))
-    return winners.select(
-        "series",
-        "parsed_date",
-        F.col("w.file_id").alias("file_id"),
-        F.col("w.line_no").alias("line_no"),
-        "n_candidates",
-    )
+    return ex.first_wins(ex.attach_lines(lines, ex.read_files(files)), count_candidates=True)
 
 
 def clean_series_exports(spark: SparkSession, data_dir: str) -> DataFrame:

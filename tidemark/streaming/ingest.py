@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.parsing import parse_formatted_number
 from tidemark.operators import exports as ex
 from tidemark.sources.tables import read_saved, save_table, saved_versions
 
@@ -41,10 +40,10 @@ LOG_SCHEMA = (
     "trade_date date, price double, open double, high double, low double, volume double, "
     "source_file_name string, source_line_no int, source_file_id bigint, series string, batch bigint"
 )
-SOURCE = ["source_file_name", "source_line_no", "source_file_id"]
+SOURCE = list(ex.SOURCE_FIELDS)
 COMPACT_EVERY = 16
 HEADER_SCHEMA = "series string, file_id bigint, header array<string>"
-MEASURES = ["price", "open", "high", "low", "volume"]
+MEASURES = list(ex.MEASURE_FIELDS)
 
 
 def _paths(table_path: str) -> tuple[str, str, str]:
@@ -107,14 +106,9 @@ def add_batch(batch: DataFrame, number: int, table_path: str, compact_every: int
     )
     read = ex.read_files(files)
     read.select("series", "file_id", "header").write.mode("append").parquet(headers_path)
-    winners = ex.first_wins(ex.attach_lines(batch.where("line_no is not null").drop("header", "modified_at"), read), count_candidates=False)
-    incoming = winners.select(
-        F.col("parsed_date").alias("trade_date"),
-        *[parse_formatted_number(F.col(f"w.{m}")).alias(m) for m in MEASURES],
-        F.col("w.file_name").alias("source_file_name"),
-        F.col("w.line_no").alias("source_line_no"),
-        F.col("w.file_id").alias("source_file_id"),
-        F.col("series"),
+    lines = ex.attach_lines(batch.where("line_no is not null").drop("header", "modified_at"), read)
+    incoming = ex.with_source(ex.first_wins(lines, MEASURES), read).select(
+        F.col("parsed_date").alias("trade_date"), *MEASURES, *SOURCE, "series"
     )
     incoming.write.mode("append").parquet(f"{log_path}/batch={number}")
     if number % compact_every == compact_every - 1:
