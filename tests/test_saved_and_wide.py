@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tidemark.functions.yeo_johnson import fit_yeo_johnson
 from tidemark.operators import curves, missing
 from tidemark.operators.align import align_to_calendar
 from tidemark.operators.backtest import fill_errors
-from tidemark.operators.wide import export_wide
+from tidemark.operators.wide import describe_columns, export_wide, save_wide
 from tidemark.sources.tables import read_saved, save_table
 from tidemark.streaming.ingest import LANDED_SCHEMA, add_batch, read_ingested
 
@@ -63,6 +64,24 @@ def test_wide_export_keeps_every_column_apart(spark, tmp_path):
     }
 
 
+def test_wide_export_of_many_series_takes_seconds(spark, tmp_path):
+    day, n = dt.date(2024, 1, 1), 4000
+    values = [f"if(id % 7 = {i}, null, id + {i} / 10D) as v{i}" for i in range(5)]
+    panel = spark.range(3 * n).selectExpr("concat('s', id % 4000) as series", "date_add(date'2024-01-01', int(id div 4000)) as trade_date", *values)
+    began = time.monotonic()
+    address = save_wide(panel, str(tmp_path / "wide"), file_cells=2 * (5 * n + 1))
+    got = {r.column_name: tuple(r)[1:] for r in describe_columns(spark, address).collect()}
+    assert time.monotonic() - began < 60
+    assert len(got) == 5 * n
+    for s in (0, 1, 6, 3999):
+        for i in range(5):
+            cells = [None if (s + n * d) % 7 == i else s + n * d + i / 10 for d in range(3)]
+            held = [d for d, x in enumerate(cells) if x is not None]
+            assert got[f"s{s}_v{i}"] == (len(held), day + dt.timedelta(days=held[0]), cells[2])
+    saved = read_saved(spark, str(tmp_path / "wide")).select("trade_date", "s6_v0", "s3999_v4").orderBy("trade_date").collect()
+    assert [tuple(r) for r in saved] == [(day + dt.timedelta(days=d), *[None if (s + n * d) % 7 == i else s + n * d + i / 10 for s, i in ((6, 0), (3999, 4))]) for d in range(3)]
+
+
 def observed(values):
     at = [i for i, v in enumerate(values) if v is not None and math.isfinite(v)]
     return np.array(at, dtype=float), np.array([values[i] for i in at])
