@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -178,6 +179,12 @@ def test_cubic_spline_fill_matches_dense_solve(spark):
         assert not bad, f"{name}: {bad}"
 
 
+def test_b_spline_fill_sorts_each_series_once(spark):
+    filled = missing.b_spline_fill(bars(spark, {"a": [1.0, None, 2.0]}), "series", "trade_date", ["x"])
+    plan = filled._jdf.queryExecution().sparkPlan().toString() + filled._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
 def test_linear_and_b_spline_fill_fixture(spark):
     gold = [100.0, 110.0, None, None, 140.0, 126.0, None]
     df = bars(spark, {"Gold": gold})
