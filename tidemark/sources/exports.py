@@ -29,6 +29,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -131,14 +132,19 @@ def _in_parts(rows: Iterator[pa.RecordBatch], most_chars: int) -> Iterator[tuple
     """The lines of each range of a file in parts of about ``most_chars``: path, start of the range, number of the part, lines."""
     here, number, lines, size = None, 0, [], 0
     for batch in rows:
-        for path, start, line in zip(*[batch.column(c).to_pylist() for c in ("path", "start", "value")], strict=True):
-            if here != (path, start) or size >= most_chars:
-                if lines:
-                    yield *here, number, lines
-                number = number + 1 if here == (path, start) else 0
-                here, lines, size = (path, start), [], 0
-            lines.append(line)
-            size += len(line) + 1
+        # Lines of one range stand together, so its path and start are looked at once.
+        runs = pc.run_end_encode(batch.column("start")), pc.run_end_encode(batch.column("path"))
+        ends = sorted({end for run in runs for end in run.run_ends.to_pylist()})
+        for first, end in zip([0, *ends], ends):
+            found = (batch.column("path")[first].as_py(), batch.column("start")[first].as_py())
+            for line in batch.column("value").slice(first, end - first).to_pylist():
+                if here != found or size >= most_chars:
+                    if lines:
+                        yield *here, number, lines
+                    number = number + 1 if here == found else 0
+                    here, lines, size = found, [], 0
+                lines.append(line)
+                size += len(line) + 1
     if lines:
         yield *here, number, lines
 
@@ -164,9 +170,9 @@ def read_records(place: ExportRoot, most_chars: int = PART_CHARS) -> DataFrame:
     A record that reaches over the end of a part is put together from its pieces.
     """
     reader = place.spark.read.options(**place.options, lineSep="\n", recursiveFileLookup="true", pathGlobFilter="*.[cC][sS][vV]")
+    lines = reader.text(place.paths).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value")
     # This column escapes special characters, unlike the listing's; a plus sign stands for itself.
-    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    lines = reader.text(place.paths).select(place.path_of(F.url_decode(escaped)).alias("path"), F.col("_metadata.file_block_start").alias("start"), "value")
+    listed = place.path_of(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, start, part, text in _in_parts(rows, most_chars):
@@ -202,7 +208,8 @@ def read_records(place: ExportRoot, most_chars: int = PART_CHARS) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(found, schema)
 
     kind = "path string, record long, cells array<string>, start long, part long, piece string"
-    parsed = lines.mapInArrow(text_parts, "path string, start long, part long, text string").join(places, ["path", "start", "part"]).mapInArrow(parse, kind)
+    texts = lines.mapInArrow(text_parts, "path string, start long, part long, text string").join(places, ["path", "start", "part"])
+    parsed = texts.withColumn("path", listed).mapInArrow(parse, kind)
     pieces = F.transform(F.array_sort(F.collect_list(F.struct("start", "part", "piece"))), lambda p: p["piece"])
     broken = parsed.where("piece is not null").groupBy("path", "record").agg(F.array_join(pieces, "\n").alias("text"))
 
